@@ -91,7 +91,10 @@ def dedup_within_watermark(
     # Only the first row of a key in a trigger can be kept: a kept row is live for the rest
     # of its own trigger. Partial aggregation reduces hot keys before the shuffle.
     firsts = df.groupBy(key, F.col(trigger).alias("_t")).agg(
-        F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_row")
+        F.min_by(
+            F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest]),
+            F.struct(*[F.col(c) for c in order]),
+        ).alias("_row")
     )
     cand = F.struct(
         F.col("_t").alias("t"),
@@ -99,7 +102,13 @@ def dedup_within_watermark(
         (F.col(f"_row.{event_time}") + _interval(delay)).alias("exp"),
         F.col("_row").alias("row"),
     )
-    per_key = firsts.groupBy(key).agg(F.array_sort(F.collect_list(cand)).alias("_c"))
+    # Sorted by trigger only, so rows may hold values that have no order (VARIANT).
+    per_key = firsts.groupBy(key).agg(
+        F.array_sort(
+            F.collect_list(cand),
+            lambda a, b: F.when(a["t"] < b["t"], -1).when(a["t"] > b["t"], 1).otherwise(0),
+        ).alias("_c")
+    )
     row_type = per_key.schema["_c"].dataType.elementType["row"].dataType.simpleString()
     fold = F.expr(
         f"""aggregate(
