@@ -53,9 +53,13 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def new_workspace(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared root for one run of a stateful job."""
-    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def ensure_folder(path: str) -> str:
+    """Create a local folder if needed (object stores need no folders)."""
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def new_workspace(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the shared root for one run of a stateful job."""
+    return ensure_folder(f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")

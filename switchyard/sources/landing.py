@@ -47,19 +47,41 @@ def landing_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def landing_lines_stream(
-    spark: SparkSession, directory: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    directory: str,
+    max_files_per_trigger: int | None = None,
+    relative_to: str | None = None,
+    line_numbers: bool = False,
 ) -> DataFrame:
     """Raw landing files as a stream of lines. Only files not yet recorded in the
-    checkpoint of the consuming query are read, so a rerun picks up new files only."""
+    checkpoint of the consuming query are read, so a rerun picks up new files only.
+
+    ``_landed_at`` is the file's modification time (when it arrived). With
+    ``relative_to``, ``_source_file`` is the path below that folder. With
+    ``line_numbers``, each file is read whole and split into numbered lines, so rows can
+    be ordered as they appear in the file; this suits landing files of bounded size, as
+    written by batching producers."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if line_numbers:
+        reader = reader.option("wholetext", "true")
     df = reader.load(directory)
+    path = F.col("_metadata.file_path")
+    if relative_to:
+        root = relative_to.rstrip("/").removeprefix("file:")
+        path = F.regexp_replace(path, r"^.*?\Q" + root + r"\E/", "")
+    meta = [path.alias(SOURCE_FILE), F.col("_metadata.file_modification_time").alias(LANDED_AT)]
+    if line_numbers:
+        split = df.select(
+            F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("_pos", "line"), *meta
+        )
+        numbered = split.withColumn(LINE_NUMBER, (F.col("_pos") + 1).cast("int")).drop("_pos")
+        return numbered.where(_non_blank(F.col("line"))).select(
+            "line", SOURCE_FILE, LANDED_AT, LINE_NUMBER
+        )
     return df.where(_non_blank(F.col("value"))).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.file_modification_time").alias(LANDED_AT),
-        F.lit(None).cast("int").alias(LINE_NUMBER),
+        F.col("value").alias("line"), *meta, F.lit(None).cast("int").alias(LINE_NUMBER)
     )
 
 

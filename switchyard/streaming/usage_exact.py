@@ -1,0 +1,213 @@
+"""File usage as one incremental stream with exact, batching-independent event-time state.
+
+The built-in operators (``usage_stream``) keep whichever copy of an id Spark sees first
+within a micro-batch, and their late filter lags one batch inside a multi-batch run. This
+job applies the stream's semantics as defined over *arrival days* instead, inside
+``foreachBatch``:
+
+* each micro-batch of new landing files is landed to bronze under the declared schema;
+* the triggers inside the batch are the UTC days of arrival (file modification time);
+  each trigger's watermark continues from the greatest event time of earlier batches;
+* deduplication within the watermark folds the batch into the live keys stored by the
+  previous batch, copies within a trigger resolved in (arrival, file, line) order;
+* valid rows are appended to silver; silver rows update the open 5-minute windows, and
+  windows closed by the silver watermark are appended to ``usage_5m``.
+
+Every output and state table is written to a folder named by the batch id (overwrite), and
+a one-row meta table written last marks the batch committed. A replayed batch rewrites the
+same folders from the same committed state, so it is harmless; a restart resumes from the
+file source checkpoint and the last committed meta row. The result is the same for one
+run per day, one run for everything, or any grouping in between.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+from switchyard.operators import replay
+from switchyard.plans import schemas as s
+from switchyard.plans.usage import COUNTERS, PROVENANCE, USAGE_COLUMNS, typed_usage, usage_rule
+from switchyard.session import ensure_folder
+from switchyard.sources.landing import LANDED_AT, LINE_NUMBER, SOURCE_FILE, land_json, landing_lines_stream
+
+ORDER = [LANDED_AT, SOURCE_FILE, LINE_NUMBER]
+WINDOW_STATE_SCHEMA = (
+    "window_start timestamp, window_end timestamp, event_type string, event_count bigint, "
+    "bytes_up bigint, bytes_down bigint, duration_seconds bigint"
+)
+META_SCHEMA = "batch long, bronze_max timestamp, silver_max timestamp"
+
+
+@dataclass
+class ExactUsagePaths:
+    landing: str
+    workspace: str
+
+    def table(self, name: str) -> str:
+        return f"{self.workspace}/tables/{name}"
+
+    def state(self, name: str) -> str:
+        return f"{self.workspace}/state/{name}"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.workspace}/checkpoints/usage"
+
+
+def _lit_ts(value) -> Column:
+    return F.lit(value).cast("timestamp")
+
+
+class ExactUsageStream:
+    """Bronze, silver, late-row report and 5-minute windows of file usage, maintained by
+    one streaming query over the landing folder."""
+
+    TABLES = ("bronze_usage", "silver_usage", "usage_late_rows", "usage_5m")
+
+    def __init__(self, spark: SparkSession, paths: ExactUsagePaths, max_files_per_trigger: int | None = None):
+        self.spark = spark
+        self.paths = paths
+        self.max_files_per_trigger = max_files_per_trigger
+        ensure_folder(paths.landing)
+
+    # ------------------------------------------------------------------ state
+    def _last_meta(self, before_batch: int) -> tuple[int | None, object, object]:
+        path = self.paths.state("meta")
+        if not _exists(self.spark, path):
+            return None, None, None
+        rows = (
+            self.spark.read.schema(META_SCHEMA).parquet(path)
+            .where(F.col("batch") < before_batch)
+            .orderBy(F.col("batch").desc())
+            .limit(1)
+            .collect()
+        )
+        if not rows:
+            return None, None, None
+        r = rows[0]
+        return r["batch"], r["bronze_max"], r["silver_max"]
+
+    def _state(self, name: str, schema: str, batch: int | None) -> DataFrame:
+        if batch is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.paths.state(name)}/batch={batch}")
+
+    def _write(self, df: DataFrame, folder: str, batch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+
+    # ------------------------------------------------------------------ batch
+    def _process(self, lines: DataFrame, batch_id: int) -> None:
+        prev, bronze_max, silver_max = self._last_meta(batch_id)
+        cached: list[DataFrame] = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            cached.append(df.persist())
+            return df
+
+        bronze = land_json(lines, s.USAGE)
+        self._write(bronze, self.paths.table("bronze_usage"), batch_id)
+        bronze = self.spark.read.parquet(f"{self.paths.table('bronze_usage')}/batch={batch_id}")
+        typed = keep(typed_usage(bronze).withColumn(replay.TRIGGER, F.to_date(LANDED_AT)))
+        new_bronze_max = self._max(typed, "event_time", bronze_max)
+
+        kept, late, dedup_state = replay.dedup_with_state(
+            typed, self._state("dedup", replay.DEDUP_STATE_SCHEMA, prev), "event_id",
+            "event_time", s.WATERMARK_DELAY, ORDER, _lit_ts(bronze_max), replay.TRIGGER,
+        )
+        kept = keep(kept)
+        self._write(
+            late.select("event_id", "event_time", SOURCE_FILE, replay.WATERMARK),
+            self.paths.table("usage_late_rows"), batch_id,
+        )
+        self._write(kept.where(usage_rule()), self.paths.table("silver_usage"), batch_id)
+        self._write(dedup_state, self.paths.state("dedup"), batch_id)
+        silver = keep(
+            self.spark.read.parquet(f"{self.paths.table('silver_usage')}/batch={batch_id}")
+        )
+        new_silver_max = self._max(silver, "event_time", silver_max)
+
+        # Open 5-minute windows, fed by silver rows that are on time for the window stage.
+        marks = replay.batch_watermarks(
+            silver, "event_time", s.WATERMARK_DELAY, _lit_ts(silver_max), replay.TRIGGER
+        ).select(replay.TRIGGER, replay.WATERMARK)
+        on_time = silver.join(F.broadcast(marks), replay.TRIGGER, "left").where(
+            ~replay.is_late("event_time")
+        )
+        fresh = on_time.groupBy(
+            F.window("event_time", s.WINDOW_DURATION).alias("_w"), "event_type"
+        ).agg(F.count(F.lit(1)).alias("event_count"), *[F.sum(c).alias(c) for c in COUNTERS])
+        fresh = fresh.select(
+            F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+            "event_type", "event_count", *COUNTERS,
+        )
+        open_windows = self._state("windows", WINDOW_STATE_SCHEMA, prev).unionByName(fresh)
+        merged = keep(
+            open_windows.groupBy("window_start", "window_end", "event_type").agg(
+                F.sum("event_count").cast("bigint").alias("event_count"),
+                *[F.sum(c).cast("bigint").alias(c) for c in COUNTERS],
+            )
+        )
+        if new_silver_max is None:
+            closed, still_open = merged.limit(0), merged
+        else:
+            closed_by = _lit_ts(new_silver_max) - F.expr(f"INTERVAL {s.WATERMARK_DELAY}")
+            closed = merged.where(F.col("window_end") <= closed_by)
+            still_open = merged.where(F.col("window_end") > closed_by)
+        self._write(closed, self.paths.table("usage_5m"), batch_id)
+        self._write(still_open, self.paths.state("windows"), batch_id)
+
+        # Commit marker, written last.
+        meta = self.spark.createDataFrame(
+            [(batch_id, new_bronze_max, new_silver_max)], META_SCHEMA
+        ).drop("batch")
+        self._write(meta.coalesce(1), self.paths.state("meta"), batch_id)
+        for df in cached:
+            df.unpersist()
+
+    @staticmethod
+    def _max(df: DataFrame, column: str, prior):
+        value = df.agg(F.max(column)).first()[0]
+        if prior is None:
+            return value
+        if value is None:
+            return prior
+        return max(prior, value)
+
+    # ------------------------------------------------------------------ runs
+    def run(self, timeout_seconds: float | None = None) -> None:
+        """One triggered run: process every landing file not seen before, then stop."""
+        lines = landing_lines_stream(
+            self.spark, self.paths.landing, self.max_files_per_trigger,
+            relative_to=self.paths.landing, line_numbers=True,
+        )
+        query = (
+            lines.writeStream.foreachBatch(self._process)
+            .option("checkpointLocation", self.paths.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination(timeout_seconds)
+        if query.isActive:
+            query.stop()
+            raise TimeoutError("usage stream run did not finish in time")
+        if query.exception():
+            raise query.exception()
+
+    def table(self, name: str) -> DataFrame:
+        """A table maintained by the stream, read as a whole (batch folders together)."""
+        path = self.paths.table(name)
+        if not _exists(self.spark, path):
+            raise FileNotFoundError(path)
+        return self.spark.read.parquet(path).drop("batch")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
