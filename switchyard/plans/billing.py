@@ -154,7 +154,12 @@ def invoice_settlement(spark: SparkSession, root: str) -> DataFrame:
 def billing_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily billing by invoice date: distinct invoices, invoiced, collected, outstanding."""
     landing = LandingZone(spark, root)
-    per_invoice = settlement_of(valid_invoices(landing), paid_amounts(valid_payments(landing)))
+    return billing_summary_of(valid_invoices(landing), valid_payments(landing))
+
+
+def billing_summary_of(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Billing summary from silver invoices and payments."""
+    per_invoice = settlement_of(invoices, paid_amounts(payments))
     return per_invoice.groupBy("invoice_date").agg(
         F.count(F.lit(1)).alias("invoice_count"),
         F.sum("invoiced_amount").cast(SUM_TYPE).alias("invoiced_amount"),

@@ -100,6 +100,11 @@ def usage_late_rows(spark: SparkSession, root: str) -> DataFrame:
     return late.select("event_id", "event_time", "_source_file", replay.WATERMARK)
 
 
+def window_totals(silver: DataFrame) -> DataFrame:
+    """Closed 5-minute windows per event type over silver rows that carry their trigger."""
+    return _window_totals(silver)
+
+
 def _window_totals(silver: DataFrame) -> DataFrame:
     return replay.closed_tumbling_windows(
         silver,
@@ -208,11 +213,16 @@ def _resum(df: DataFrame, keys: list[Column | str]) -> DataFrame:
 def usage_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Daily usage per current customer region and event type."""
     landing = LandingZone(spark, root)
+    return usage_by_region_of(silver_usage(landing), current_customers(customer_changes_valid(landing)))
+
+
+def usage_by_region_of(silver: DataFrame, customers: DataFrame) -> DataFrame:
+    """Usage by day, current region and type from silver usage and current customers.
+    Usage is first summed per customer and day (map-side), then joined to the regions."""
     per_customer = _day_sums(
-        silver_usage(landing),
-        ["customer_id", utc_date("event_time").alias("usage_date"), "event_type"],
+        silver, ["customer_id", utc_date("event_time").alias("usage_date"), "event_type"]
     )
-    regions = current_customers(customer_changes_valid(landing)).select("customer_id", "region")
+    regions = customers.select("customer_id", "region")
     joined = per_customer.join(regions, "customer_id", "left")
     return _resum(joined, ["usage_date", "region", "event_type"]).select(
         "usage_date", "region", "event_type", "event_count", *COUNTERS
