@@ -170,6 +170,6 @@ def apply_change_feed(before: DataFrame, feed: DataFrame, keys: Sequence[str]) -
     """Apply a change feed to a snapshot: the inverse of ``change_feed``, used to check it."""
     cols = before.columns
     touched = feed.select(*keys).distinct()
-    kept = before.join(touched, list(keys), "left_anti")
+    kept = before.join(touched, list(keys), "left_anti").select(*cols)
     added = feed.where(F.col(CHANGE_TYPE).isin("insert", "update_postimage")).select(*cols)
     return kept.unionByName(added)
