@@ -61,7 +61,8 @@ def landing_lines_stream(
     ``line_numbers``, each file is read whole and split into numbered lines, so rows can
     be ordered as they appear in the file; this suits landing files of bounded size, as
     written by batching producers."""
-    reader = spark.readStream.format("text")
+    # Landing folders nest (feed/date/file), so list them recursively.
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if line_numbers:

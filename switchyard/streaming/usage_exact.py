@@ -197,17 +197,33 @@ class ExactUsageStream:
         if query.exception():
             raise query.exception()
 
+    def _schemas(self) -> dict:
+        lines = self.spark.createDataFrame(
+            [], f"line string, {SOURCE_FILE} string, {LANDED_AT} timestamp, {LINE_NUMBER} int"
+        )
+        bronze = land_json(lines, s.USAGE)
+        typed = typed_usage(bronze)
+        late = typed.select("event_id", "event_time", SOURCE_FILE, F.lit(None).cast("timestamp").alias(replay.WATERMARK))
+        return {
+            "bronze_usage": bronze.schema,
+            "silver_usage": typed.withColumn(replay.TRIGGER, F.to_date(LANDED_AT)).schema,
+            "usage_late_rows": late.schema,
+            "usage_5m": self.spark.createDataFrame([], WINDOW_STATE_SCHEMA).schema,
+        }
+
     def table(self, name: str) -> DataFrame:
         """A table maintained by the stream, read as a whole (batch folders together)."""
+        schema = self._schemas()[name]
         path = self.paths.table(name)
         if not _exists(self.spark, path):
-            raise FileNotFoundError(path)
-        return self.spark.read.parquet(path).drop("batch")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (listing only; nothing is read)."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format("text").load(path)
         return True
     except AnalysisException:
         return False
