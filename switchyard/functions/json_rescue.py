@@ -8,43 +8,53 @@ fraction where an integer is declared). The rescued entries become a JSON object
 NULL when nothing is rescued, so rules can test ``_rescued_data IS NULL``. A line that is
 not a JSON object yields all fields NULL and ``{"_malformed": <the line>}``.
 
-Both parses are built-in expressions; nothing leaves the JVM.
+Both parses are built-in expressions evaluated once per row in their own projection; the
+fields and the rescue are derived from the parsed columns in the next projection, where a
+cheap precheck (inside generated code) skips the map functions for rows with nothing to
+rescue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MALFORMED_KEY = "_malformed"
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
+_PARSED, _AS_TEXT = "_parsed", "_as_text"
 
 
-def parse_with_rescue(line: Column, schema: T.StructType) -> tuple[list[Column], Column]:
-    """Return (typed field columns in schema order, rescued-data JSON text column)."""
-    parsed = F.from_json(line, schema)
-    as_text = F.from_json(line, _TEXT_MAP)
-    malformed = as_text.isNull()
-    names = [f.name for f in schema.fields]
+def parse_columns(line: Column, schema: T.StructType) -> list[Column]:
+    """The two parses of a line, as columns to add in one projection."""
+    return [F.from_json(line, schema).alias(_PARSED), F.from_json(line, _TEXT_MAP).alias(_AS_TEXT)]
 
-    # For each declared key: did the typed value come out NULL?
-    typed_null = F.create_map(
-        *[x for n in names for x in (F.lit(n), parsed.getField(n).isNull())]
-    )
+
+def rescue_columns(line: Column, schema: T.StructType) -> tuple[list[Column], Column]:
+    """(typed fields in schema order, ``_rescued_data``) from the parsed columns."""
+    parsed, as_text = F.col(_PARSED), F.col(_AS_TEXT)
+    names = [f.name for f in schema.fields]
+    malformed = as_text.isNull()
 
     def keep(k: Column, v: Column) -> Column:
-        declared = k.isin(names)
-        lost = v.isNotNull() & F.coalesce(typed_null[k], F.lit(False))
-        return ~declared | lost
+        # Undeclared, or declared with a value whose typed field came out NULL.
+        typed_null = F.lit(False)
+        for n in reversed(names):
+            typed_null = F.when(k == n, parsed.getField(n).isNull()).otherwise(typed_null)
+        return ~k.isin(names) | (v.isNotNull() & typed_null)
 
     # A JSON null under an undeclared key is kept as the text "null".
     rescued = F.transform_values(
         F.map_filter(as_text, keep), lambda k, v: F.coalesce(v, F.lit("null"))
     )
+    declared_present = sum(F.map_contains_key(as_text, n).cast("int") for n in names)
+    any_lost = F.lit(False)
+    for n in names:
+        any_lost = any_lost | (as_text[n].isNotNull() & parsed.getField(n).isNull())
+    needs_rescue = (F.size(as_text) > declared_present) | any_lost
     rescued_text = (
         F.when(malformed, F.to_json(F.create_map(F.lit(MALFORMED_KEY), line)))
-        .when(F.size(rescued) == 0, F.lit(None).cast("string"))
+        .when(~needs_rescue, F.lit(None).cast("string"))
         .otherwise(F.to_json(rescued))
     )
     fields = [
@@ -54,3 +64,13 @@ def parse_with_rescue(line: Column, schema: T.StructType) -> tuple[list[Column],
         for f in schema.fields
     ]
     return fields, rescued_text.alias("_rescued_data")
+
+
+def parse_with_rescue(df: DataFrame, line: str, schema: T.StructType, keep: list[Column | str]) -> DataFrame:
+    """``df`` with ``line`` parsed under ``schema``: the declared fields,
+    ``_rescued_data``, then the ``keep`` columns."""
+    parsed = df.select(F.col(line), *parse_columns(F.col(line), schema), *keep)
+    fields, rescued = rescue_columns(F.col(line), schema)
+    kept = [c if isinstance(c, str) else c for c in keep]
+    names = [k if isinstance(k, str) else None for k in kept]
+    return parsed.select(*fields, rescued, *[n for n in names if n is not None])

@@ -34,10 +34,21 @@ def _non_blank(line: Column) -> Column:
     return ~line.rlike(r"^\s*$")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when its input yields fewer splits than the
+    cluster has slots (for example one small file with a single row group), so that JSON
+    parsing runs in parallel. Large inputs already have many splits and are left alone,
+    so no shuffle is added where it would cost."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def landing_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a landing table (``file_path, line_number, landed_at, line``), blank lines
     dropped, renamed to the line-level shape."""
-    df = spark.read.parquet(path)
+    df = spread(spark.read.parquet(path))
     return df.where(_non_blank(F.col("line"))).select(
         F.col("line"),
         F.col("file_path").alias(SOURCE_FILE),
@@ -89,15 +100,9 @@ def landing_lines_stream(
 def land_json(lines: DataFrame, schema: T.StructType, keep_order: bool = True) -> DataFrame:
     """Bronze rows of a typed feed: declared fields, ``_rescued_data``, ``_source_file``,
     ``_ingested_at``. Narrow: no shuffle, works on batch and streaming input alike."""
-    fields, rescued = parse_with_rescue(F.col("line"), schema)
-    extra = [F.col(LANDED_AT), F.col(LINE_NUMBER)] if keep_order else []
-    return lines.select(
-        *fields,
-        rescued,
-        F.col(SOURCE_FILE),
-        F.current_timestamp().alias(INGESTED_AT),
-        *extra,
-    )
+    extra = [LANDED_AT, LINE_NUMBER] if keep_order else []
+    stamped = lines.withColumn(INGESTED_AT, F.current_timestamp())
+    return parse_with_rescue(stamped, "line", schema, [SOURCE_FILE, INGESTED_AT, *extra])
 
 
 def land_semistructured(lines: DataFrame, keep_order: bool = True) -> DataFrame:

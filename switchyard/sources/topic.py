@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.sources.landing import INGESTED_AT
+from switchyard.sources.landing import INGESTED_AT, spread
 
 
 def read_topic_stream(
@@ -36,7 +36,8 @@ def read_topic_stream(
 def topic_records(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
     """A stored copy of topic records (Kafka's columns), optionally one topic only."""
     df = spark.read.parquet(path)
-    return df.where(F.col("topic") == topic) if topic else df
+    df = df.where(F.col("topic") == topic) if topic else df
+    return spread(df)
 
 
 def land_topic(records: DataFrame) -> DataFrame:

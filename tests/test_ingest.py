@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from switchyard.functions import parse_with_rescue
@@ -16,11 +15,11 @@ SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T
 
 
 def _rescue(spark, lines):
-    df = spark.createDataFrame([(x,) for x in lines], "line string")
-    fields, rescued = parse_with_rescue(F.col("line"), SCHEMA)
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    out = parse_with_rescue(df, "line", SCHEMA, ["i"]).orderBy("i")
     return [
         (r["id"], r["n"], None if r["_rescued_data"] is None else json.loads(r["_rescued_data"]))
-        for r in df.select(*fields, rescued).collect()
+        for r in out.collect()
     ]
 
 
