@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from switchyard.functions import normalize, utc_date, utc_month, utc_timestamp
 from switchyard.operators import replay
 from switchyard.operators.joins import lookup_join
-from switchyard.operators.quality import quarantine
+from switchyard.operators.quality import first_failed_check, quarantine
 from switchyard.plans import schemas as s
 from switchyard.plans.changes import current_customers, customer_changes_valid
 from switchyard.plans.landing import TRIGGER, LandingZone
@@ -54,6 +54,21 @@ def _envelope() -> Column:
     )
 
 
+def usage_checks() -> dict[str, Column]:
+    """The usage rule as named checks, in the order they are reported."""
+    checks = {
+        "nothing_rescued": F.col("_rescued_data").isNull(),
+        "event_id_present": F.col("event_id").isNotNull(),
+        "event_time_valid": F.col("event_time").isNotNull(),
+        "customer_id_present": F.col("customer_id").isNotNull(),
+        "tower_id_present": F.col("tower_id").isNotNull(),
+        "event_type_known": F.col("event_type").isin(*s.USAGE_TYPES),
+    }
+    for name in COUNTERS:
+        checks[f"{name}_not_negative"] = F.col(name).isNull() | (F.col(name) >= 0)
+    return checks
+
+
 def usage_rule() -> Column:
     """Nothing rescued; id, time, customer and tower present; known type; each counter NULL
     or not negative."""
@@ -94,6 +109,17 @@ def usage_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return rejected.select(*USAGE_COLUMNS, *PROVENANCE, "reject_reason")
 
 
+def usage_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Usage rejects per first failed check of the usage rule, for triage of the
+    quarantine: ``failed_check, rows, files``."""
+    typed = usage_typed(LandingZone(spark, root))
+    rejected = typed.where(~F.coalesce(usage_rule(), F.lit(False)))
+    return rejected.groupBy(first_failed_check(usage_checks()).alias("failed_check")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("_source_file").alias("files"),
+    )
+
+
 def usage_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Usage rows the silver stream drops as late, with the watermark that dropped them."""
     late = replay.late_rows(usage_typed(LandingZone(spark, root)), "event_time", s.WATERMARK_DELAY, TRIGGER)

@@ -138,3 +138,9 @@ def test_date_layout_prunes_reads(spark, root, scratch):
     one = spark.read.parquet(f"{scratch}/u").where(F.col("usage_date") == F.lit(day))
     assert one.count() == counts[day]
     assert "PartitionFilters: [isnotnull(usage_date" in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quarantine_reasons_add_up(spark, root):
+    reasons = {r["failed_check"]: r["rows"] for r in usage.usage_quarantine_reasons(spark, root).collect()}
+    assert sum(reasons.values()) == usage.usage_quarantine(spark, root).count()
+    assert None not in reasons
