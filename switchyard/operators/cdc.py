@@ -77,6 +77,43 @@ def scd1_fold(
     return out.where(~F.col(IS_DELETE)).drop(IS_DELETE)
 
 
+# Keys with more changes than this are split across tasks by ``scd2``.
+MAX_KEY_ROWS = 1_000_000
+
+
+def hottest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the key with the most rows (a partial aggregation; one number returned)."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def _run_starts(w: Window, tracked: Sequence[str]) -> Column:
+    prev_delete = F.lag(F.col(IS_DELETE)).over(w)
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(F.col(c)).over(w))
+    return prev_delete.isNull() | F.col(IS_DELETE) | prev_delete | changed
+
+
+def _versions(
+    marked: DataFrame, keys, cols, sequence, tiebreak, valid_from, valid_to
+) -> DataFrame:
+    """One version per upsert run from rows marked with ``_run``, ``_ends_run`` and
+    ``_next_seq``."""
+    runs = marked.groupBy(*keys, "_run").agg(
+        F.max(_order_struct(sequence, tiebreak, cols)).alias(_WINNER),
+        F.min(F.col(sequence)).alias(valid_from),
+        F.max(F.when(F.col("_ends_run"), F.col("_next_seq"))).alias(valid_to),
+        F.max(F.col(IS_DELETE)).alias(IS_DELETE),
+    )
+    return runs.where(~F.col(IS_DELETE)).select(
+        *keys,
+        *[F.col(f"{_WINNER}.{c}").alias(c) for c in cols],
+        F.col(valid_from),
+        F.col(valid_to),
+    )
+
+
 def scd2(
     changes: DataFrame,
     keys: Sequence[str],
@@ -86,21 +123,25 @@ def scd2(
     tiebreak: Sequence[str] = ("event_id",),
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    max_key_rows: int | None = MAX_KEY_ROWS,
 ) -> DataFrame:
     """Version history per key from a change feed (SCD Type 2), intervals in sequence units,
-    half-open ``[valid_from, valid_to)``."""
+    half-open ``[valid_from, valid_to)``.
+
+    Each key's changes are ordered in one window partition. When a key holds more than
+    ``max_key_rows`` changes (checked with one aggregation), the changes are instead
+    range-partitioned so that the key is spread over many tasks (``scd2_split``). Pass
+    ``max_key_rows=None`` to skip the check."""
     df = changes.withColumn(IS_DELETE, F.coalesce(is_delete, F.lit(False)))
+    cols = [c for c in changes.columns if c not in keys]
+    if max_key_rows is not None and hottest_key_rows(df, keys) > max_key_rows:
+        return scd2_split(df, keys, tracked, sequence, tiebreak, valid_from, valid_to, cols)
     w = Window.partitionBy(*keys).orderBy(
         F.col(sequence), F.col(IS_DELETE), *[F.col(c) for c in tiebreak]
     )
-    prev_delete = F.lag(F.col(IS_DELETE)).over(w)
-    changed = F.lit(False)
-    for c in tracked:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(F.col(c)).over(w))
-    starts = prev_delete.isNull() | F.col(IS_DELETE) | prev_delete | changed
     marked = (
         df.withColumns(
-            {"_run_start": starts.cast("int"), "_next_seq": F.lead(F.col(sequence)).over(w)}
+            {"_run_start": _run_starts(w, tracked).cast("int"), "_next_seq": F.lead(F.col(sequence)).over(w)}
         )
         .withColumns(
             {
@@ -112,19 +153,86 @@ def scd2(
             }
         )
     )
-    cols = [c for c in changes.columns if c not in keys]
-    runs = marked.groupBy(*keys, "_run").agg(
-        F.max(_order_struct(sequence, tiebreak, cols)).alias(_WINNER),
-        F.min(F.col(sequence)).alias(valid_from),
-        F.max(F.when(F.col("_ends_run"), F.col("_next_seq"))).alias(valid_to),
-        F.max(F.col(IS_DELETE)).alias(IS_DELETE),
+    return _versions(marked, keys, cols, sequence, tiebreak, valid_from, valid_to)
+
+
+def scd2_split(
+    df: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    sequence: str,
+    tiebreak: Sequence[str],
+    valid_from: str,
+    valid_to: str,
+    cols: Sequence[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """SCD2 for keys too large for one task (rows carry ``_is_delete``).
+
+    The changes are range-partitioned by key and order, so a hot key is cut into ordered
+    segments on many tasks. Runs are numbered inside each segment, then corrected at
+    segment boundaries from a per-key window over the segments (at most one row per
+    partition for a key): whether a segment's first row really starts a run, how many runs
+    precede the segment, and the sequence that follows its last row."""
+    order = [F.col(sequence), F.col(IS_DELETE), *[F.col(c) for c in tiebreak]]
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *[F.col(k) for k in keys], *order).withColumn(
+        "_pid", F.spark_partition_id()
     )
-    return runs.where(~F.col(IS_DELETE)).select(
-        *keys,
-        *[F.col(f"{_WINNER}.{c}").alias(c) for c in cols],
-        F.col(valid_from),
-        F.col(valid_to),
+    w = Window.partitionBy(*keys, "_pid").orderBy(*order)
+    local = (
+        ranged.withColumns(
+            {
+                "_run_start": _run_starts(w, tracked).cast("int"),
+                "_next_seq": F.lead(F.col(sequence)).over(w),
+                "_pos": F.row_number().over(w),
+            }
+        )
+        .withColumns(
+            {
+                "_local_run": F.sum("_run_start").over(
+                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+                ),
+                "_ends_run": F.lead("_run_start").over(w) == 1,
+                "_is_last": F.lead(F.lit(1)).over(w).isNull(),
+            }
+        )
     )
+    edge = F.struct(F.col(IS_DELETE).alias("d"), *[F.col(c).alias(f"t{i}") for i, c in enumerate(tracked)])
+    segments = local.groupBy(*keys, "_pid").agg(
+        F.min_by(edge, F.struct(*order)).alias("_first"),
+        F.max_by(edge, F.struct(*order)).alias("_last"),
+        F.min(F.col(sequence)).alias("_first_seq"),
+        F.sum("_run_start").alias("_starts"),
+    )
+    sw = Window.partitionBy(*keys).orderBy("_pid")
+    prev_last = F.lag("_last").over(sw)
+    differs = F.lit(False)
+    for i in range(len(tracked)):
+        differs = differs | ~F.col(f"_first.t{i}").eqNullSafe(prev_last[f"t{i}"])
+    true_start = prev_last.isNull() | F.col("_first.d") | prev_last["d"] | differs
+    fixed = segments.withColumn("_true_first", true_start.cast("int")).withColumns(
+        {
+            "_offset": F.coalesce(
+                F.sum(F.col("_starts") - 1 + F.col("_true_first")).over(
+                    sw.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+            "_seg_next_seq": F.lead("_first_seq").over(sw),
+            "_seg_next_start": F.lead("_true_first").over(sw) == 1,
+        }
+    ).select(*keys, "_pid", "_true_first", "_offset", "_seg_next_seq", "_seg_next_start")
+    joined = local.join(fixed, [*keys, "_pid"], "inner")
+    marked = joined.withColumns(
+        {
+            "_run": F.col("_offset") + F.col("_true_first") + F.col("_local_run") - 1,
+            "_next_seq": F.when(F.col("_is_last"), F.col("_seg_next_seq")).otherwise(F.col("_next_seq")),
+            "_ends_run": F.when(F.col("_is_last"), F.coalesce(F.col("_seg_next_start"), F.lit(False)))
+            .otherwise(F.col("_ends_run")),
+        }
+    )
+    return _versions(marked, keys, cols, sequence, tiebreak, valid_from, valid_to)
 
 
 CHANGE_TYPE = "change_type"
@@ -166,6 +274,59 @@ def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
+def scd1_change_feed(
+    changes: DataFrame,
+    keys: Sequence[str],
+    is_delete: Column,
+    in_before: Column,
+    columns: Sequence[str],
+    sequence: str = "sequence",
+    tiebreak: Sequence[str] = ("event_id",),
+) -> DataFrame:
+    """Change feed of an SCD1 table (state columns ``columns``) between two refreshes, from
+    one pass over the changes: ``in_before`` marks the changes the earlier refresh had
+    seen. Both winners of a key are found in the same aggregation, so the change log is
+    read and shuffled once."""
+    df = changes.select(
+        *columns,
+        F.coalesce(is_delete, F.lit(False)).alias(IS_DELETE),
+        F.coalesce(in_before, F.lit(False)).alias("_in_before"),
+    )
+    in_before = F.col("_in_before")
+    cols = [c for c in columns if c not in keys]
+    order = _order_struct(sequence, tiebreak, cols)
+    both = df.groupBy(*keys).agg(
+        F.max(F.when(in_before, order)).alias("_bw"), F.max(order).alias("_aw")
+    )
+    out_cols = [*keys, *cols]
+
+    def image(winner: str) -> Column:
+        return F.when(
+            F.col(winner).isNotNull() & ~F.col(f"{winner}._o_del"),
+            F.struct(*[F.col(k) for k in keys], *[F.col(f"{winner}.{c}").alias(c) for c in cols]),
+        )
+
+    sides = both.select(*keys, image("_bw").alias("_b"), image("_aw").alias("_a"))
+    same = F.lit(True)
+    for c in out_cols:
+        same = same & F.col(f"_b.{c}").eqNullSafe(F.col(f"_a.{c}"))
+    present = F.col("_b").isNotNull() | F.col("_a").isNotNull()
+    differing = sides.where(present & ~(F.col("_b").isNotNull() & F.col("_a").isNotNull() & same))
+
+    def entry(kind: str, img: str) -> Column:
+        return F.struct(F.lit(kind).alias(CHANGE_TYPE), F.col(img).alias("_img"))
+
+    changes_col = (
+        F.when(F.col("_b").isNull(), F.array(entry("insert", "_a")))
+        .when(F.col("_a").isNull(), F.array(entry("delete", "_b")))
+        .otherwise(F.array(entry("update_preimage", "_b"), entry("update_postimage", "_a")))
+    )
+    return differing.select(F.explode(changes_col).alias("_c")).select(
+        F.col(f"_c.{CHANGE_TYPE}").alias(CHANGE_TYPE),
+        *[F.col(f"_c._img.{c}").alias(c) for c in out_cols],
+    )
+
+
 def apply_change_feed(before: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Apply a change feed to a snapshot: the inverse of ``change_feed``, used to check it."""
     cols = before.columns

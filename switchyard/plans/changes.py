@@ -122,11 +122,9 @@ def customer_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Change feed of customer current state between the refresh that had the lines landed
     before the boundary and the refresh that has all lines."""
     valid = customer_changes_valid(LandingZone(spark, root))
-    before = current_customers(valid.where(F.col("_landed_at") < F.lit(FEED_BOUNDARY).cast("timestamp")))
-    after = current_customers(valid)
-    return cdc.change_feed(before, after, ["customer_id"]).select(
-        cdc.CHANGE_TYPE, *CUSTOMER_COLUMNS
-    )
+    seen_before = F.col("_landed_at") < F.lit(FEED_BOUNDARY).cast("timestamp")
+    feed = cdc.scd1_change_feed(valid, ["customer_id"], is_delete(), seen_before, CUSTOMER_COLUMNS)
+    return feed.select(cdc.CHANGE_TYPE, *CUSTOMER_COLUMNS)
 
 
 def consistency_issues(history: DataFrame, current: DataFrame, key: str) -> DataFrame:
@@ -222,10 +220,8 @@ def subscription_current(spark: SparkSession, root: str) -> DataFrame:
 def subscription_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Change feed of subscription current state between two refreshes."""
     valid = subscription_changes_valid(LandingZone(spark, root))
-    before = current_subscriptions(
-        valid.where(F.col("_landed_at") < F.lit(FEED_BOUNDARY).cast("timestamp"))
-    )
-    after = current_subscriptions(valid)
-    return cdc.change_feed(before, after, ["subscription_id"]).select(
-        cdc.CHANGE_TYPE, *SUBSCRIPTION_COLUMNS
+    seen_before = F.col("_landed_at") < F.lit(FEED_BOUNDARY).cast("timestamp")
+    feed = cdc.scd1_change_feed(
+        valid, ["subscription_id"], is_delete(), seen_before, SUBSCRIPTION_COLUMNS
     )
+    return feed.select(cdc.CHANGE_TYPE, *SUBSCRIPTION_COLUMNS)

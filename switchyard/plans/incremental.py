@@ -31,7 +31,7 @@ def staged_changes(spark: SparkSession, root: str, workspace: str) -> tuple[Data
         ARRIVAL_DAY, F.to_date("_landed_at")
     )
     path = f"{workspace}/staged_changes"
-    valid.drop("_trigger").write.mode("overwrite").partitionBy(ARRIVAL_DAY).parquet(path)
+    valid.drop("_trigger").write.mode("errorifexists").partitionBy(ARRIVAL_DAY).parquet(path)
     staged = spark.read.parquet(path)
     days = [r[0] for r in staged.select(ARRIVAL_DAY).distinct().orderBy(ARRIVAL_DAY).collect()]
     return staged, days

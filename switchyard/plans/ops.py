@@ -3,6 +3,8 @@ date layout of silver usage."""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,18 +84,20 @@ class StoredZone(LandingZone):
 
 
 class Refresh:
-    """One triggered refresh of every layer, in dependency order, into ``tables``."""
+    """One triggered refresh of every layer, in dependency order. Each refresh writes a
+    new version folder under ``tables`` (``refresh=<id>``) and never removes earlier ones;
+    readers take the latest complete version."""
 
     def __init__(self, spark: SparkSession, root: str, tables: str):
         self.spark = spark
         self.landing = LandingZone(spark, root)
-        self.zone = StoredZone(spark, root, tables)
-        self.tables = tables
+        self.tables = f"{tables.rstrip('/')}/refresh={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        self.zone = StoredZone(spark, root, self.tables)
         self.counts: dict[str, int] = {}
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.tables}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         stored = self.spark.read.parquet(path)
         self.counts[name] = stored.count()
         return stored

@@ -158,3 +158,36 @@ def test_incremental_folds_equal_batch_with_replay_and_restart(spark, scratch):
     expect_history = sorted(map(tuple, customer_history_of(df).collect()))
     got_history = sorted(map(tuple, history.history().select(*customer_history_of(df).columns).collect()))
     assert got_history == expect_history
+
+
+def test_split_history_equals_window_history(spark):
+    # A few keys with many changes, cut over many ranged partitions.
+    rnd = random.Random(9)
+    rows = []
+    for i in range(600):
+        k = rnd.choice(["HOT", "HOT", "HOT", "K1", "K2"])
+        rows.append((f"e{i}", k, rnd.randrange(1, 80), rnd.choice(["U", "U", "U", "D"]),
+                     rnd.choice(["N", "S", None]), rnd.choice(["A", "B"])))
+    df = spark.createDataFrame(
+        rows, "event_id string, customer_id string, sequence long, op string, region string, segment string"
+    )
+    plain = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region", "segment"], max_key_rows=None)
+    flagged = df.withColumn(cdc.IS_DELETE, F.coalesce(F.col("op") == "D", F.lit(False)))
+    split = cdc.scd2_split(
+        flagged, ["customer_id"], ["region", "segment"], "sequence", ["event_id"], "valid_from",
+        "valid_to", [c for c in df.columns if c != "customer_id"], num_partitions=23,
+    )
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    forced = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region", "segment"], max_key_rows=10)
+    assert sorted(map(tuple, forced.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_single_pass_change_feed_equals_snapshot_difference(spark):
+    df = spark.createDataFrame(_random_changes(5), SCHEMA)
+    in_before = F.col("day") < 3
+    before = current_customers(df.where(in_before))
+    after = current_customers(df)
+    want = sorted(map(tuple, cdc.change_feed(before, after, ["customer_id"]).collect()))
+    feed = cdc.scd1_change_feed(df, ["customer_id"], F.col("op") == "D", in_before, CUSTOMER_COLUMNS)
+    got = sorted(map(tuple, feed.select(cdc.CHANGE_TYPE, *CUSTOMER_COLUMNS).collect()))
+    assert got == want
