@@ -8,10 +8,10 @@ fraction where an integer is declared). The rescued entries become a JSON object
 NULL when nothing is rescued, so rules can test ``_rescued_data IS NULL``. A line that is
 not a JSON object yields all fields NULL and ``{"_malformed": <the line>}``.
 
-Both parses are built-in expressions evaluated once per row in their own projection; the
-fields and the rescue are derived from the parsed columns in the next projection, where a
-cheap precheck (inside generated code) skips the map functions for rows with nothing to
-rescue.
+Both parses are built-in expressions evaluated once per row, produced by a generator so
+that rules on the typed fields are not pushed below the parse (which would re-parse the
+line for every field a rule reads); the fields and the rescue are derived from the parsed
+columns, where a cheap precheck skips the map functions for rows with nothing to rescue.
 """
 
 from __future__ import annotations
@@ -30,6 +30,13 @@ def parse_columns(line: Column, schema: T.StructType) -> list[Column]:
     return [F.from_json(line, schema).alias(_PARSED), F.from_json(line, _TEXT_MAP).alias(_AS_TEXT)]
 
 
+def _parsed_once(line: Column, schema: T.StructType) -> Column:
+    """Both parses produced by a generator. Filters on parsed fields cannot be pushed
+    below a generator's output, so a rule written against the typed fields is evaluated
+    on the parsed columns instead of re-parsing the line for each field it reads."""
+    return F.inline(F.array(F.struct(*parse_columns(line, schema))))
+
+
 def rescue_columns(line: Column, schema: T.StructType) -> tuple[list[Column], Column]:
     """(typed fields in schema order, ``_rescued_data``) from the parsed columns."""
     parsed, as_text = F.col(_PARSED), F.col(_AS_TEXT)
@@ -69,7 +76,7 @@ def rescue_columns(line: Column, schema: T.StructType) -> tuple[list[Column], Co
 def parse_with_rescue(df: DataFrame, line: str, schema: T.StructType, keep: list[Column | str]) -> DataFrame:
     """``df`` with ``line`` parsed under ``schema``: the declared fields,
     ``_rescued_data``, then the ``keep`` columns."""
-    parsed = df.select(F.col(line), *parse_columns(F.col(line), schema), *keep)
+    parsed = df.select(F.col(line), *keep, _parsed_once(F.col(line), schema))
     fields, rescued = rescue_columns(F.col(line), schema)
     kept = [c if isinstance(c, str) else c for c in keep]
     names = [k if isinstance(k, str) else None for k in kept]
