@@ -158,10 +158,11 @@ def decode_topic_usage(bronze: DataFrame) -> DataFrame:
     """Parse the payload (no rescue), type it, and zero-fill missing counters."""
     payload = F.from_json(F.col("json_payload"), s.USAGE)
     fields = {f.name: payload.getField(f.name) for f in s.USAGE.fields}
+    passthrough = [c for c in (TRIGGER,) if c in bronze.columns]
     decoded = bronze.select(
         *[v.alias(k) for k, v in fields.items()],
         *TOPIC_COLUMNS,
-        TRIGGER,
+        *passthrough,
     )
     return decoded.withColumns(
         {

@@ -96,3 +96,38 @@ def test_discovery_picks_up_only_new_files(spark, scratch):
     _deliver(landing, "a/1-resent.json", "2024-01-02T00:00:00", [{"x": 1}, {"x": 2}])
     second = FileDiscovery(spark, landing, scratch, max_files_per_trigger=1).run("2")
     assert _rows(second, ["_source_file", "lines"]) == [("a/1-resent.json", 2), ("a/2.json", 1)]
+
+
+def test_topic_stream_published_case_with_builtin_operators(spark, scratch):
+    from switchyard.streaming.topic_stream import TopicStreamingPath, TopicStreamPaths
+    from tests.conftest import write_topic
+    from tests.test_event_time import ARRIVAL_1, ARRIVAL_2
+
+    records = f"{scratch}/records"
+    offset = 0
+    for arrival, events in enumerate([ARRIVAL_1, ARRIVAL_2], start=1):
+        batch = []
+        for e in events:
+            batch.append((offset % 2, offset, f"2024-01-0{arrival}T10:30:00", e))
+            offset += 1
+        write_topic(spark, f"{scratch}/a{arrival}", batch)
+        os.makedirs(records, exist_ok=True)
+        os.replace(f"{scratch}/a{arrival}/usage_topic.parquet", f"{records}/arrival{arrival}")
+        if arrival == 1:
+            stream = TopicStreamingPath(
+                spark,
+                spark.readStream.schema(spark.read.parquet(f"{records}/arrival1").schema)
+                .option("recursiveFileLookup", "true").parquet(records),
+                TopicStreamPaths(f"{scratch}/ws"),
+            )
+        stream.refresh()
+        if arrival == 1:
+            assert stream.table("usage_realtime_5m").count() == 0
+    assert stream.table("bronze").count() == 7
+    assert sorted(r["event_id"] for r in stream.table("silver").collect()) == [
+        "RT001", "RT002", "RT003", "RT004", "RT_WM001"
+    ]
+    assert [r["event_id"] for r in stream.table("quarantine").collect()] == ["RT_BAD"]
+    gold = sorted((r["event_type"], r["event_count"], r["bytes_up"], r["bytes_down"], r["duration_seconds"])
+                  for r in stream.table("usage_realtime_5m").collect())
+    assert gold == [("DATA", 2, 3000, 12000, 0), ("SMS", 1, 0, 0, 0), ("VOICE", 1, 0, 0, 60)]
