@@ -22,9 +22,10 @@ run per day, one run for everything, or any grouping in between.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -97,11 +98,17 @@ class ExactUsageStream:
         return self.spark.read.schema(schema).parquet(f"{self.paths.state(name)}/batch={batch}")
 
     def _write(self, df: DataFrame, folder: str, batch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+        # Rows are counted while they are written (no extra pass), for reconciliation.
+        seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{folder}/batch={batch}"
+        )
+        self._counts[folder.rsplit("/", 1)[-1]] = seen.get["rows"]
 
     # ------------------------------------------------------------------ batch
     def _process(self, lines: DataFrame, batch_id: int) -> None:
         prev, bronze_max, silver_max = self._last_meta(batch_id)
+        self._counts: dict[str, int] = {}
         cached: list[DataFrame] = []
 
         def keep(df: DataFrame) -> DataFrame:
@@ -160,6 +167,11 @@ class ExactUsageStream:
         self._write(closed, self.paths.table("usage_5m"), batch_id)
         self._write(still_open, self.paths.state("windows"), batch_id)
 
+        counts = self.spark.createDataFrame(
+            [(name, self._counts.get(name, 0)) for name in self.TABLES], "dataset string, rows long"
+        )
+        self._write(counts.coalesce(1), self.paths.state("counts"), batch_id)
+
         # Commit marker, written last.
         meta = self.spark.createDataFrame(
             [(batch_id, new_bronze_max, new_silver_max)], META_SCHEMA
@@ -211,6 +223,20 @@ class ExactUsageStream:
             "usage_5m": self.spark.createDataFrame([], WINDOW_STATE_SCHEMA).schema,
         }
 
+    def layer_counts(self) -> DataFrame:
+        """Rows written to each table so far, summed over committed batches (counted during
+        the writes, so the stream need not stop or rescan its tables)."""
+        meta = self.paths.state("meta")
+        if not _exists(self.spark, meta):
+            return self.spark.createDataFrame([], "dataset string, rows long")
+        committed = self.spark.read.schema(META_SCHEMA).parquet(meta).select("batch")
+        counts = self.spark.read.schema("dataset string, rows long, batch long").parquet(
+            self.paths.state("counts")
+        )
+        return counts.join(committed, "batch", "left_semi").groupBy("dataset").agg(
+            F.sum("rows").cast("long").alias("rows")
+        )
+
     def table(self, name: str) -> DataFrame:
         """A table maintained by the stream, read as a whole (batch folders together)."""
         schema = self._schemas()[name]

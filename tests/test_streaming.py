@@ -54,6 +54,10 @@ def test_exact_stream_is_independent_of_batching_and_restarts(spark, scratch):
     assert stream.table("usage_5m").count() == before
     assert _rows(stream.table("silver_usage"), SILVER_KEY) == expect_silver
     assert _rows(stream.table("usage_5m"), WINDOW_KEY) == expect_windows
+    counts = {r["dataset"]: r["rows"] for r in stream.layer_counts().collect()}
+    assert counts["silver_usage"] == len(expect_silver)
+    assert counts["usage_5m"] == len(expect_windows)
+    assert counts["bronze_usage"] == stream.table("bronze_usage").count()
 
     once = ExactUsagePaths(landing=f"{scratch}/once/landing", workspace=f"{scratch}/once")
     for path, landed, recs in files:
