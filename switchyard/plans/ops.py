@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators import governance as gov
-from switchyard.operators.layout import write_by_date
+from switchyard.operators.layout import write_by_date, write_clustered
 from switchyard.operators.quality import assert_counts, quarantine, row_counts
 from switchyard.plans import schemas as s
 from switchyard.plans.billing import billing_summary_of, valid_invoices, valid_payments
@@ -27,7 +27,7 @@ from switchyard.plans.changes import (
     subscription_rule,
 )
 from switchyard.plans.digital import digital_rule, silver_digital, typed_digital
-from switchyard.plans.landing import LandingZone
+from switchyard.plans.landing import TRIGGER, LandingZone
 from switchyard.plans.profile import EXPORT_COLUMNS, PII_COLUMNS, PII_TAGS, profile_of
 from switchyard.plans.usage import (
     silver_realtime,
@@ -95,9 +95,18 @@ class Refresh:
         self.zone = StoredZone(spark, root, self.tables)
         self.counts: dict[str, int] = {}
 
-    def _write(self, name: str, df: DataFrame) -> DataFrame:
+    def _write(
+        self, name: str, df: DataFrame, by_date: str | None = None, cluster_by: list[str] | None = None
+    ) -> DataFrame:
+        """Write one table: facts laid out by a date column, dimensions range-clustered by
+        key, everything else as is; returns the stored table read back."""
         path = f"{self.tables}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        if by_date:
+            write_by_date(df, path, by_date)
+        elif cluster_by:
+            write_clustered(df, path, cluster_by)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         stored = self.spark.read.parquet(path)
         self.counts[name] = stored.count()
         return stored
@@ -109,7 +118,7 @@ class Refresh:
         self._write("ingest_subscription_changes", lz.subscription_changes())
         self._write("ingest_invoices", lz.invoices())
         self._write("ingest_payments", lz.payments())
-        self._write("ingest_usage_files", lz.usage())
+        self._write("ingest_usage_files", lz.usage(), by_date=TRIGGER)
         self._write("ingest_digital_events", lz.digital_events())
         self._write("load_plans", lz.plans())
         self._write("load_regions", lz.regions())
@@ -125,11 +134,19 @@ class Refresh:
             "quarantine_subscription_changes",
             quarantine(subscription_changes_typed(z), subscription_rule(), s.SUBSCRIPTION_REJECT),
         )
-        customers = self._write("customer_current", current_customers(valid_customers))
+        customers = self._write(
+            "customer_current", current_customers(valid_customers), cluster_by=["customer_id"]
+        )
         self._write("customer_history", customer_history_of(valid_customers))
-        subscriptions = self._write("subscription_current", current_subscriptions(valid_subs))
+        subscriptions = self._write(
+            "subscription_current", current_subscriptions(valid_subs), cluster_by=["subscription_id"]
+        )
         # Usage, digital and billing silver.
-        usage_silver = self._write("usage_events_silver", silver_usage(z))
+        usage_silver = self._write(
+            "usage_events_silver",
+            silver_usage(z).withColumn("usage_date", F.to_date("event_time")),
+            by_date="usage_date",
+        )
         self._write("usage_quarantine", quarantine(usage_typed(z), usage_rule(), s.USAGE_REJECT))
         self._write("usage_5m", window_totals(usage_silver))
         self._write("digital_events_silver", silver_digital(z))
@@ -137,7 +154,9 @@ class Refresh:
         invoices = self._write("invoices_silver", valid_invoices(z))
         payments = self._write("payments_silver", valid_payments(z))
         # Gold.
-        profile = self._write("customer_profile", profile_of(customers, subscriptions, z.plans()))
+        profile = self._write(
+            "customer_profile", profile_of(customers, subscriptions, z.plans()), cluster_by=["customer_id"]
+        )
         self._write("billing_summary", billing_summary_of(invoices, payments))
         self._write("usage_by_region", usage_by_region_of(usage_silver, customers))
         tagged = gov.tag_columns(profile, PII_TAGS)
