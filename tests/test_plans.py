@@ -50,3 +50,22 @@ def test_aggregations_are_partial_before_shuffle(spark, root):
     assert "partial_" in plan
     plan = _plan(billing.billing_summary(spark, root))
     assert plan.count("partial_sum") >= 2
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, root):
+    # One group limit before the exchange and one after it.
+    assert _plan(usage.top_data_customers(spark, root)).count("WindowGroupLimit") == 2
+
+
+def test_hot_key_history_is_split_across_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from switchyard.operators import cdc
+
+    rows = [(f"e{i}", "HOT", i, "U", "N" if i % 3 else "S") for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "event_id string, customer_id string, sequence long, op string, region string")
+    split = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region"], max_key_rows=50)
+    assert "RangePartitioning" in _plan(split)
+    plain = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region"], max_key_rows=None)
+    assert "RangePartitioning" not in _plan(plain)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
