@@ -31,7 +31,7 @@ from pyspark.errors import AnalysisException
 
 from switchyard.operators import replay
 from switchyard.plans import schemas as s
-from switchyard.plans.usage import COUNTERS, PROVENANCE, USAGE_COLUMNS, typed_usage, usage_rule
+from switchyard.plans.usage import COUNTERS, typed_usage, usage_rule
 from switchyard.session import ensure_folder
 from switchyard.sources.landing import LANDED_AT, LINE_NUMBER, SOURCE_FILE, land_json, landing_lines_stream
 
