@@ -178,6 +178,39 @@ def orphan_payments(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def invoice_payment_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Payment attempts per invoice id from valid payments: ``attempts``,
+    ``failed_attempts``, ``successful_payments``, ``first_success_time`` and
+    ``failed_before_success`` (failed attempts timed before the first success; all failed
+    attempts when nothing succeeded). Two partial aggregations joined on the invoice id,
+    so an invoice with very many attempts is never gathered into one task."""
+    payments = valid_payments(LandingZone(spark, root))
+    failed = F.col("status") == "FAILED"
+    success = F.col("status") == "SUCCESS"
+    per_invoice = payments.groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(failed).alias("failed_attempts"),
+        F.count_if(success).alias("successful_payments"),
+        F.min(F.when(success, F.col("payment_time"))).alias("first_success_time"),
+    )
+    firsts = per_invoice.select("invoice_id", "first_success_time")
+    before = (
+        payments.where(failed)
+        .join(firsts, "invoice_id", "inner")
+        .where(F.col("first_success_time").isNull() | (F.col("payment_time") < F.col("first_success_time")))
+        .groupBy("invoice_id")
+        .agg(F.count(F.lit(1)).alias("failed_before_success"))
+    )
+    return per_invoice.join(before, "invoice_id", "left").select(
+        "invoice_id",
+        F.col("attempts").cast("bigint"),
+        F.col("failed_attempts").cast("bigint"),
+        F.col("successful_payments").cast("bigint"),
+        "first_success_time",
+        F.coalesce(F.col("failed_before_success"), F.lit(0)).cast("bigint").alias("failed_before_success"),
+    )
+
+
 def billing_by_region_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly invoiced and collected amounts per current customer region."""
     landing = LandingZone(spark, root)

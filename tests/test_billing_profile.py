@@ -83,3 +83,11 @@ def test_active_customers_by_plan_and_revenue_by_plan(spark, scratch):
     assert got == [("Premium 5G", "C001", "Customer C001"), ("Ultra 5G", "C003", "Customer C003")]
     plans = {r["plan_id"]: tuple(r)[1:] for r in profile.revenue_by_plan(spark, scratch).collect()}
     assert plans == {"P2": ("Premium 5G", 1, 1, 699.0), "P3": ("Ultra 5G", 1, 1, 999.0)}
+
+
+def test_invoice_payment_attempts(spark, scratch):
+    write_billing_case(spark, scratch)
+    got = {r["invoice_id"]: tuple(r)[1:] for r in billing.invoice_payment_attempts(spark, scratch).collect()}
+    assert got["I1"][:3] == (2, 0, 2)
+    assert got["I2"] == (1, 1, 0, None, 1)
+    assert got["I9"][:3] == (1, 0, 1)

@@ -144,3 +144,19 @@ def test_quarantine_reasons_add_up(spark, root):
     reasons = {r["failed_check"]: r["rows"] for r in usage.usage_quarantine_reasons(spark, root).collect()}
     assert sum(reasons.values()) == usage.usage_quarantine(spark, root).count()
     assert None not in reasons
+
+
+def test_payment_attempts_match_brute_force(spark, root):
+    rows = billing.payments_silver(spark, root).collect()
+    per = defaultdict(list)
+    for r in rows:
+        per[r["invoice_id"]].append(r)
+    want = {}
+    for inv, ps in per.items():
+        succ = [p["payment_time"] for p in ps if p["status"] == "SUCCESS"]
+        first = min(succ) if succ else None
+        failed = [p for p in ps if p["status"] == "FAILED"]
+        before = sum(1 for p in failed if first is None or p["payment_time"] < first)
+        want[inv] = (len(ps), len(failed), len(succ), first, before)
+    got = {r["invoice_id"]: tuple(r)[1:] for r in billing.invoice_payment_attempts(spark, root).collect()}
+    assert got == want
