@@ -65,7 +65,7 @@ def test_hot_key_history_is_split_across_tasks(spark):
     rows = [(f"e{i}", "HOT", i, "U", "N" if i % 3 else "S") for i in range(1, 200)]
     df = spark.createDataFrame(rows, "event_id string, customer_id string, sequence long, op string, region string")
     split = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region"], max_key_rows=50)
-    assert "RangePartitioning" in _plan(split)
+    assert "rangepartitioning" in _plan(split).lower()
     plain = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region"], max_key_rows=None)
-    assert "RangePartitioning" not in _plan(plain)
+    assert "rangepartitioning" not in _plan(plain).lower()
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
