@@ -196,6 +196,23 @@ def current_subscriptions(valid: DataFrame, keep_tombstones: bool = False) -> Da
     ).drop("op").select(*SUBSCRIPTION_COLUMNS, *([cdc.IS_DELETE] if keep_tombstones else []))
 
 
+SUBSCRIPTION_HISTORY_COLUMNS = [*SUBSCRIPTION_COLUMNS, "valid_from", "valid_to"]
+
+
+def subscription_history_of(valid: DataFrame) -> DataFrame:
+    """SCD2 history of subscriptions, tracking status, plan and owner."""
+    return cdc.scd2(
+        valid.select(*SUBSCRIPTION_COLUMNS, "op"), ["subscription_id"], is_delete(),
+        tracked=["status", "plan_id", "customer_id"],
+    ).select(*SUBSCRIPTION_HISTORY_COLUMNS)
+
+
+def subscription_history(spark: SparkSession, root: str) -> DataFrame:
+    """Subscription history (SCD Type 2) over status, plan and owner: the base for churn
+    and plan-change reports. Open versions equal the current subscriptions."""
+    return subscription_history_of(subscription_changes_valid(LandingZone(spark, root)))
+
+
 def validate_subscription_changes(spark: SparkSession, root: str) -> DataFrame:
     """Typed subscription changes that pass the subscription rule."""
     return subscription_changes_valid(LandingZone(spark, root)).select(

@@ -160,3 +160,9 @@ def test_payment_attempts_match_brute_force(spark, root):
         want[inv] = (len(ps), len(failed), len(succ), first, before)
     got = {r["invoice_id"]: tuple(r)[1:] for r in billing.invoice_payment_attempts(spark, root).collect()}
     assert got == want
+
+
+def test_subscription_history_agrees_with_current(spark, root):
+    history = changes.subscription_history(spark, root)
+    current = changes.subscription_current(spark, root)
+    assert changes.consistency_issues(history, current, "subscription_id").count() == 0
