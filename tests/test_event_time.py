@@ -112,3 +112,21 @@ def test_replay_matches_row_by_row_model(spark, scratch):
     assert len(got_late) == len(late)
     windows = {(r["window_start"], r["event_type"]): tuple(r)[3:] for r in usage.window_totals(silver).collect()}
     assert windows == closed_windows(kept)
+
+
+def test_layer_reconciliation_on_published_case(spark, scratch):
+    import pytest
+
+    from switchyard.plans import ops
+
+    _topic(spark, scratch, [(1, ARRIVAL_1), (2, ARRIVAL_2)])
+    write_landing(spark, scratch, "usage_files",
+                  [("landing/usage/a.json", "2024-01-01T11:00:00", ARRIVAL_1 + ARRIVAL_2)])
+    counts = {r["dataset"]: (r["rows"], r["events"]) for r in ops.layer_reconciliation(spark, scratch).collect()}
+    assert counts["ingest_usage_topic"] == (7, None)
+    assert counts["usage_realtime_silver"] == (5, None)
+    assert counts["usage_realtime_quarantine"] == (1, None)
+    assert counts["usage_realtime_5m"] == (3, 4)
+    assert counts["ingest_usage_files"] == (7, None)
+    with pytest.raises(AssertionError):
+        ops.layer_reconciliation(spark, scratch, expected={"usage_realtime_silver": 6})
