@@ -11,8 +11,20 @@ from switchyard.llm.exact_dedup import exact_duplicates
 from switchyard.llm.language import predict_languages
 from switchyard.llm.mixing import mix_sources
 from switchyard.llm.packing import pack_documents
+from switchyard.llm.personal_data import KINDS, all_spans, find_personal_data, span_list
+from switchyard.llm.repeated_lines import remove_repeated_runs
 from switchyard.llm.simhash import simhash_duplicates
 from switchyard.llm.stages import default_tokenizer
+from switchyard.llm.url_filter import ALLOW, BLOCK, judge_pages
+
+# Address rules of the crawl; the longest that fits a page decides.
+ADDRESS_RULES = (
+    ("com/", ALLOW),
+    ("example.com/en/", BLOCK),
+    ("www.example.com/en/", ALLOW),
+    ("net/es/", BLOCK),
+    ("net/fr/", BLOCK),
+)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -52,3 +64,25 @@ def document_sequences(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words to take from every document so that sources weigh 5, 2, 1 in turn."""
     return mix_sources(_documents(spark, root), weights=(5, 2, 1), max_epochs=3, seed=42)
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier place has."""
+    return remove_repeated_runs(_documents(spark, root), min_words=50)
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict of every page by the crawl's address rules, or by its host's trust."""
+    return judge_pages(spark.read.parquet(f"{root}/pages.parquet"), ADDRESS_RULES)
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: number of well-formed identifiers of each kind, a digest
+    of their places, and the places of all that was found."""
+    found = find_personal_data(_documents(spark, root))
+    return found.select(
+        "doc_id",
+        *(F.size(f"base.{kind}").cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(span_list(all_spans(with_added=False)), 256).alias("base_sha256"),
+        span_list(all_spans()).alias("spans"),
+    )
