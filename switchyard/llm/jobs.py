@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from switchyard.llm.embeddings import embedding_duplicates
 from switchyard.llm.exact_dedup import exact_duplicates
 from switchyard.llm.language import predict_languages
+from switchyard.llm.language_model import score_texts
 from switchyard.llm.mixing import mix_sources
 from switchyard.llm.packing import pack_documents
 from switchyard.llm.personal_data import KINDS, all_spans, find_personal_data, span_list
@@ -86,3 +87,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(span_list(all_spans(with_added=False)), 256).alias("base_sha256"),
         span_list(all_spans()).alias("spans"),
     )
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; a tenth of them never serves to learn."""
+    return score_texts(_documents(spark, root), held_out(10, 0))
