@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from switchyard.llm.state import stored
 from switchyard.llm.texts import SPACE_RUN, word_count
 
 
@@ -67,9 +68,11 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     lines = docs.select(
         "doc_id", text_key.alias("text_key"), F.filter(numbered, lambda x: x["words"] > 0).alias("lines")
     )
-    windows = lines.select(
-        "doc_id", "text_key", F.explode(_windows(F.col("lines"), min_words)).alias("w")
-    ).select("doc_id", "text_key", "w.*")
+    windows = stored(
+        lines.select(
+            "doc_id", "text_key", F.explode(_windows(F.col("lines"), min_words)).alias("w")
+        ).select("doc_id", "text_key", "w.*")
+    )
 
     shared = windows.groupBy("least").agg(
         F.min(F.struct("doc_id", "place", "content")).alias("a"), F.max(F.struct("doc_id", "place", "content")).alias("b")
