@@ -145,7 +145,8 @@ def fit(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
         .mapInArrow(count, "lang string, bucket long, n long")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
-        .toPandas()  # at most BUCKETS rows for each language
+        .toArrow()  # at most BUCKETS rows for each language
+        .to_pandas()
     )
     languages = tuple(sorted(rows["lang"].unique()))
     table = np.ones((BUCKETS, len(languages)))
