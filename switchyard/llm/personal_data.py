@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.llm.state import stored
-from switchyard.llm.texts import SPACE_RUN
+from switchyard.llm.texts import SPACE_RUN, bound
 
 EMAIL, IP, CARD, PHONE = KINDS = ("email", "ip", "card", "phone")
 
@@ -55,9 +55,8 @@ def _valid(kind: str, value: Column) -> Column:
 def _spans(text: Column, pattern: str, around: bool = False) -> Column:
     """Matches with their start and end in code points: what lies between matches, and the
     matches themselves, add up to the position. With ``around``, also the words near by."""
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0)
 
-    def add(done: Column, value: Column) -> Column:
+    def add(between: Column, done: Column, value: Column) -> Column:
         at = F.size(done["spans"])
         start = done["end"] + F.length(F.get(between, at))
         fields = [start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")]
@@ -70,7 +69,10 @@ def _spans(text: Column, pattern: str, around: bool = False) -> Column:
     words = "before:array<string>,after:array<string>"
     kind = "array<struct<start:int,end:int,value:string" + f",{words}" * around + ">>"
     none = F.struct(F.lit(0).alias("end"), F.array().cast(kind).alias("spans"))
-    return F.aggregate(found, none, add)["spans"]
+    both = F.struct(
+        F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found")
+    )
+    return bound(both, lambda b: F.aggregate(b["found"], none, lambda done, value: add(b["between"], done, value)))["spans"]
 
 
 def well_formed(text: Column, kind: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.llm.state import stored
-from switchyard.llm.texts import SPACE_RUN, word_count
+from switchyard.llm.texts import SPACE_RUN, bound, word_count
 
 
 def _windows(lines: Column, min_words: int) -> Column:
@@ -97,7 +97,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ).select(
         "doc_id",
         F.when(F.col("removed").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n"))
+        .otherwise(bound(split, lambda lines: F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")))
         .alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).alias("n_lines"),
         gone.alias("removed"),

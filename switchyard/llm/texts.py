@@ -19,6 +19,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 TEXTS_PER_CALL = 512
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` reads it in a lambda."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 when the text is null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
