@@ -22,12 +22,23 @@ from pyspark.sql import types as T
 
 MALFORMED_KEY = "_malformed"
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
+# Standard JSON only: no single quotes, and "NaN" is a text, not a number.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PARSED, _AS_TEXT = "_parsed", "_as_text"
 
 
 def parse_columns(line: Column, schema: T.StructType) -> list[Column]:
     """The two parses of a line, as columns to add in one projection."""
-    return [F.from_json(line, schema).alias(_PARSED), F.from_json(line, _TEXT_MAP).alias(_AS_TEXT)]
+    alone = only_object(line)
+    return [
+        F.from_json(alone, schema, JSON_OPTIONS).alias(_PARSED),
+        F.from_json(alone, _TEXT_MAP, JSON_OPTIONS).alias(_AS_TEXT),
+    ]
+
+
+def only_object(line: Column) -> Column:
+    """The line, or NULL if more text follows its JSON value: the parser stops reading there."""
+    return F.when(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, line)
 
 
 def _parsed_once(line: Column, schema: T.StructType) -> Column:
@@ -61,7 +72,7 @@ def rescue_columns(line: Column, schema: T.StructType) -> tuple[list[Column], Co
     needs_rescue = (F.size(as_text) > declared_present) | any_lost
     rescued_text = (
         F.when(malformed, F.to_json(F.create_map(F.lit(MALFORMED_KEY), line)))
-        .when(~needs_rescue, F.lit(None).cast("string"))
+        .when(~needs_rescue | (F.size(rescued) == 0), F.lit(None).cast("string"))
         .otherwise(F.to_json(rescued))
     )
     fields = [

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Dates begin with year, month and day; a time alone or a year alone is not one.
+_DATED = r"^\s*[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}"
+
 # Money is stored with two decimals; a value that does not fit becomes NULL.
 MONEY_TYPE = "decimal(18,2)"
 
@@ -31,13 +34,13 @@ def trim_lower(c: Column | str) -> Column:
 
 def utc_timestamp(c: Column | str) -> Column:
     """ISO-8601 date or date-time text to TIMESTAMP; anything else NULL."""
-    return _col(c).try_cast("timestamp")
+    return F.when(_col(c).rlike(_DATED), _col(c).try_cast("timestamp"))
 
 
 def utc_date_text(c: Column | str) -> Column:
     """Text that begins with a year-month-day date (optionally followed by a space or T
     and anything) to DATE; anything else NULL."""
-    return _col(c).try_cast("date")
+    return F.when(_col(c).rlike(_DATED), _col(c).try_cast("date"))
 
 
 def money(c: Column | str) -> Column:

@@ -77,14 +77,8 @@ def scd1_fold(
     return out.where(~F.col(IS_DELETE)).drop(IS_DELETE)
 
 
-# Keys with more changes than this are split across tasks by ``scd2``.
-MAX_KEY_ROWS = 1_000_000
-
-
-def hottest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the key with the most rows (a partial aggregation; one number returned)."""
-    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
+# Sequence numbers that one task orders; a key's changes are cut at its multiples.
+SEGMENT = 100_000
 
 
 def _run_starts(w: Window, tracked: Sequence[str]) -> Column:
@@ -123,69 +117,31 @@ def scd2(
     tiebreak: Sequence[str] = ("event_id",),
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    max_key_rows: int | None = MAX_KEY_ROWS,
+    segment: int = SEGMENT,
 ) -> DataFrame:
     """Version history per key from a change feed (SCD Type 2), intervals in sequence units,
     half-open ``[valid_from, valid_to)``.
 
-    Each key's changes are ordered in one window partition. When a key holds more than
-    ``max_key_rows`` changes (checked with one aggregation), the changes are instead
-    range-partitioned so that the key is spread over many tasks (``scd2_split``). Pass
-    ``max_key_rows=None`` to skip the check."""
-    df = changes.withColumn(IS_DELETE, F.coalesce(is_delete, F.lit(False)))
+    Changes are ordered within segments of ``segment`` sequence numbers, so a key with very
+    many changes is spread over many tasks. Runs are numbered inside each segment, then
+    corrected at segment boundaries from a per-key window with one row per segment: whether a
+    segment's first row really starts a run, how many runs precede the segment, and the
+    sequence that follows its last row. A segment depends on the sequence number alone, so
+    every part of the plan, and every rerun, cuts a key at the same places."""
     cols = [c for c in changes.columns if c not in keys]
-    if max_key_rows is not None and hottest_key_rows(df, keys) > max_key_rows:
-        return scd2_split(df, keys, tracked, sequence, tiebreak, valid_from, valid_to, cols)
-    w = Window.partitionBy(*keys).orderBy(
-        F.col(sequence), F.col(IS_DELETE), *[F.col(c) for c in tiebreak]
-    )
-    marked = (
-        df.withColumns(
-            {"_run_start": _run_starts(w, tracked).cast("int"), "_next_seq": F.lead(F.col(sequence)).over(w)}
-        )
-        .withColumns(
-            {
-                "_run": F.sum("_run_start").over(
-                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                ),
-                # The next change belongs to another run only for the last row of a run.
-                "_ends_run": F.lead("_run_start").over(w) == 1,
-            }
-        )
-    )
-    return _versions(marked, keys, cols, sequence, tiebreak, valid_from, valid_to)
-
-
-def scd2_split(
-    df: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    sequence: str,
-    tiebreak: Sequence[str],
-    valid_from: str,
-    valid_to: str,
-    cols: Sequence[str],
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """SCD2 for keys too large for one task (rows carry ``_is_delete``).
-
-    The changes are range-partitioned by key and order, so a hot key is cut into ordered
-    segments on many tasks. Runs are numbered inside each segment, then corrected at
-    segment boundaries from a per-key window over the segments (at most one row per
-    partition for a key): whether a segment's first row really starts a run, how many runs
-    precede the segment, and the sequence that follows its last row."""
     order = [F.col(sequence), F.col(IS_DELETE), *[F.col(c) for c in tiebreak]]
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *[F.col(k) for k in keys], *order).withColumn(
-        "_pid", F.spark_partition_id()
+    df = changes.withColumns(
+        {
+            IS_DELETE: F.coalesce(is_delete, F.lit(False)),
+            "_segment": F.coalesce(F.floor(F.col(sequence) / segment), F.lit(-1)),
+        }
     )
-    w = Window.partitionBy(*keys, "_pid").orderBy(*order)
+    w = Window.partitionBy(*keys, "_segment").orderBy(*order)
     local = (
-        ranged.withColumns(
+        df.withColumns(
             {
                 "_run_start": _run_starts(w, tracked).cast("int"),
                 "_next_seq": F.lead(F.col(sequence)).over(w),
-                "_pos": F.row_number().over(w),
             }
         )
         .withColumns(
@@ -199,13 +155,13 @@ def scd2_split(
         )
     )
     edge = F.struct(F.col(IS_DELETE).alias("d"), *[F.col(c).alias(f"t{i}") for i, c in enumerate(tracked)])
-    segments = local.groupBy(*keys, "_pid").agg(
+    segments = local.groupBy(*keys, "_segment").agg(
         F.min_by(edge, F.struct(*order)).alias("_first"),
         F.max_by(edge, F.struct(*order)).alias("_last"),
         F.min(F.col(sequence)).alias("_first_seq"),
         F.sum("_run_start").alias("_starts"),
     )
-    sw = Window.partitionBy(*keys).orderBy("_pid")
+    sw = Window.partitionBy(*keys).orderBy("_segment")
     prev_last = F.lag("_last").over(sw)
     differs = F.lit(False)
     for i in range(len(tracked)):
@@ -222,8 +178,8 @@ def scd2_split(
             "_seg_next_seq": F.lead("_first_seq").over(sw),
             "_seg_next_start": F.lead("_true_first").over(sw) == 1,
         }
-    ).select(*keys, "_pid", "_true_first", "_offset", "_seg_next_seq", "_seg_next_start")
-    joined = local.join(fixed, [*keys, "_pid"], "inner")
+    ).select(*keys, "_segment", "_true_first", "_offset", "_seg_next_seq", "_seg_next_start")
+    joined = local.join(fixed, [*keys, "_segment"], "inner")
     marked = joined.withColumns(
         {
             "_run": F.col("_offset") + F.col("_true_first") + F.col("_local_run") - 1,

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from switchyard.functions.json_rescue import parse_with_rescue
+from switchyard.functions.json_rescue import JSON_OPTIONS, only_object, parse_with_rescue
 
 # Provenance columns carried from the landing zone. The ordering columns let event-time
 # jobs replay arrivals in the order a file stream would have seen them.
@@ -120,5 +120,5 @@ def land_semistructured(lines: DataFrame, keep_order: bool = True) -> DataFrame:
 def load_reference(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """A small lookup table under a fixed schema, without rescue. A line that is not a JSON
     object gives a row with all fields NULL."""
-    parsed = F.from_json(F.col("line"), schema)
+    parsed = F.from_json(only_object(F.col("line")), schema, JSON_OPTIONS)
     return lines.select(*[parsed.getField(f.name).alias(f.name) for f in schema.fields])

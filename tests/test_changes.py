@@ -160,8 +160,7 @@ def test_incremental_folds_equal_batch_with_replay_and_restart(spark, scratch):
     assert got_history == expect_history
 
 
-def test_split_history_equals_window_history(spark):
-    # A few keys with many changes, cut over many ranged partitions.
+def test_history_does_not_depend_on_where_keys_are_cut(spark):
     rnd = random.Random(9)
     rows = []
     for i in range(600):
@@ -171,15 +170,27 @@ def test_split_history_equals_window_history(spark):
     df = spark.createDataFrame(
         rows, "event_id string, customer_id string, sequence long, op string, region string, segment string"
     )
-    plain = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region", "segment"], max_key_rows=None)
-    flagged = df.withColumn(cdc.IS_DELETE, F.coalesce(F.col("op") == "D", F.lit(False)))
-    split = cdc.scd2_split(
-        flagged, ["customer_id"], ["region", "segment"], "sequence", ["event_id"], "valid_from",
-        "valid_to", [c for c in df.columns if c != "customer_id"], num_partitions=23,
+
+    def history(cut: int) -> list:
+        found = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region", "segment"], segment=cut)
+        return sorted(map(tuple, found.collect()))
+
+    assert history(1) == history(7) == history(10**9)
+
+
+def test_history_of_one_key_with_very_many_changes(spark):
+    n = 400_000
+    region = F.when(F.pmod(F.xxhash64("id"), F.lit(4)) == 0, "S").otherwise("N")
+    df = spark.range(1, n + 1, numPartitions=8).select(
+        F.col("id").cast("string").alias("event_id"), F.lit("HOT").alias("customer_id"),
+        F.col("id").alias("sequence"), F.lit("U").alias("op"), region.alias("region"),
     )
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
-    forced = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region", "segment"], max_key_rows=10)
-    assert sorted(map(tuple, forced.collect())) == sorted(map(tuple, plain.collect()))
+    regions = [r[0] for r in df.orderBy("sequence").select("region").collect()]
+    versions = 1 + sum(a != b for a, b in zip(regions, regions[1:]))
+    for cut in (1000, 1000, cdc.SEGMENT):
+        found = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region"], segment=cut)
+        total = found.agg(F.count("*"), F.sum(F.coalesce("valid_to", F.lit(n + 1)) - F.col("valid_from"))).first()
+        assert tuple(total) == (versions, n)
 
 
 def test_single_pass_change_feed_equals_snapshot_difference(spark):

@@ -136,3 +136,32 @@ def test_rescued_field_profile_counts_keys(spark, scratch):
     assert got[("usage", "imsi_hash")] == 2
     assert got[("usage", "_malformed")] == 1
     assert got[("customers", "a")] == 1
+
+
+def test_text_that_only_resembles_json_is_malformed(spark):
+    from pyspark.sql import types as T
+
+    from switchyard.functions.json_rescue import parse_with_rescue
+
+    # Lines deliberately damaged for this test.
+    lines = {
+        '{"id":"a","amount":1.5}': ("a", 1.5, None),
+        '{"id":"a"} trailing': (None, None, '{"_malformed":"{\\"id\\":\\"a\\"} trailing"}'),
+        '{"id":"a"} {"id":"b"}': (None, None, '{"_malformed":"{\\"id\\":\\"a\\"} {\\"id\\":\\"b\\"}"}'),
+        "{'id':'a'}": (None, None, """{"_malformed":"{'id':'a'}"}"""),
+        '{"id":"a","amount":"NaN"}': ("a", None, '{"amount":"NaN"}'),
+        '{"id":"a","id":"b"}': ("b", None, None),
+    }
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("amount", T.DoubleType())])
+    df = spark.createDataFrame([(x, x) for x in lines], "line string, raw string")
+    found = {r.raw: (r.id, r.amount, r._rescued_data) for r in parse_with_rescue(df, "line", schema, ["raw"]).collect()}
+    assert found == lines
+
+
+def test_dates_need_year_month_and_day(spark):
+    from switchyard.functions.typing import utc_date_text, utc_timestamp
+
+    texts = ["10:30", "2026", "2026-03", "2026-03-04", "2026-03-04T10:11:12.345Z", "2026-02-30", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = df.select(utc_timestamp("t").isNotNull(), utc_date_text("t").isNotNull()).collect()
+    assert [tuple(r) for r in found] == [(False, False)] * 3 + [(True, True)] * 2 + [(False, False)] * 2

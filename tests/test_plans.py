@@ -3,6 +3,8 @@ partial aggregation before shuffles."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from switchyard.plans import billing, changes, profile, usage
@@ -64,8 +66,15 @@ def test_hot_key_history_is_split_across_tasks(spark):
 
     rows = [(f"e{i}", "HOT", i, "U", "N" if i % 3 else "S") for i in range(1, 200)]
     df = spark.createDataFrame(rows, "event_id string, customer_id string, sequence long, op string, region string")
-    split = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region"], max_key_rows=50)
-    assert "rangepartitioning" in _plan(split).lower()
-    plain = cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region"], max_key_rows=None)
-    assert "rangepartitioning" not in _plan(plain).lower()
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    plan = _plan(cdc.scd2(df, ["customer_id"], F.col("op") == "D", ["region"]))
+    assert re.search(r"hashpartitioning\(customer_id#\d+, _segment#\d+", plan)
+
+
+def test_facts_are_rebalanced_before_they_are_written(spark, tmp_path, monkeypatch):
+    from switchyard.operators import layout
+
+    hints, frame = [], type(spark.range(1))
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, *a: hints.append(a) or hint(df, *a))
+    layout.write_by_date(spark.range(9).selectExpr("id", "date'2026-01-01' as day"), str(tmp_path / "facts"), "day")
+    assert hints == [("rebalance", "day")] and spark.read.parquet(str(tmp_path / "facts")).count() == 9
