@@ -101,11 +101,12 @@ class LanguageModel:
         return names, np.where(known, shares, 0.0).tolist()
 
 
-def fit(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
+def fit(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
     """Learn from ``docs`` (doc_id, text, lang), rows without a language left out.
 
     The sample is ``per_language`` documents of each language, or all there are, chosen by a
-    hash of doc_id; their whole texts are counted.
+    hash of doc_id; their whole texts are counted. Up to 1000, Spark limits each language
+    before the shuffle, so a language with most of the rows stays spread over tasks.
     """
     place = F.xxhash64("doc_id")
     ranked = W.partitionBy("lang").orderBy(place, "doc_id")
@@ -171,7 +172,7 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column],
     return predict
 
 
-def predict_languages(docs: DataFrame, held_out: Column, per_language: int = 2000) -> DataFrame:
+def predict_languages(docs: DataFrame, held_out: Column, per_language: int = 1000) -> DataFrame:
     """Predict the language of every row of ``docs`` (doc_id, text, lang) from its text alone.
 
     Rows where ``held_out`` is true never serve to learn. Returns doc_id, held_out, lang_pred
