@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def extract(variant: Column, attributes: Mapping[str, tuple[str, str]]) -> list[Column]:
-    """Columns ``name`` = the value at JSON ``path`` cast to ``type`` for each
-    ``name: (path, type)``; NULL when the path is missing or the value does not cast."""
-    return [F.try_variant_get(variant, path, dtype).alias(name) for name, (path, dtype) in attributes.items()]
-
-
 def string_at(variant: Column, path: str) -> Column:
     """The string at ``path``; NULL when missing, when a step is not an object, or when
     the value is not a string (a number is not turned into text)."""

@@ -30,8 +30,3 @@ def evaluate(df: DataFrame, dims: Sequence[str | Column], measures: Sequence[Mea
     if not dims:
         return df.agg(*cols)
     return df.groupBy(*dims).agg(*cols)
-
-
-def when_flag(flag: Column, value: Column) -> Column:
-    """``value`` on rows where ``flag`` holds, NULL elsewhere (ignored by aggregates)."""
-    return F.when(flag, value)

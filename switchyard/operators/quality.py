@@ -26,11 +26,6 @@ def quarantine(df: DataFrame, rule: Column, reason: str | Column) -> DataFrame:
     return df.where(~F.coalesce(rule, F.lit(False))).withColumn(REJECT_REASON, reason_col)
 
 
-def split_by_rule(df: DataFrame, rule: Column, reason: str | Column) -> tuple[DataFrame, DataFrame]:
-    """(valid, quarantined): a partition of ``df`` by ``rule``."""
-    return expect_or_drop(df, rule), quarantine(df, rule, reason)
-
-
 def first_failed_check(checks: Mapping[str, Column]) -> Column:
     """Name of the first check that is not true (false or NULL); NULL when all hold.
     Useful as a per-row reject reason when a rule is a conjunction of named checks."""

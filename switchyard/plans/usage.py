@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from switchyard.functions import normalize, utc_date, utc_month, utc_timestamp
 from switchyard.operators import replay
 from switchyard.operators.joins import lookup_join
-from switchyard.operators.quality import first_failed_check, quarantine
+from switchyard.operators.quality import all_of, first_failed_check, quarantine
 from switchyard.plans import schemas as s
 from switchyard.plans.changes import current_customers, customer_changes_valid
 from switchyard.plans.landing import TRIGGER, LandingZone
@@ -72,10 +72,7 @@ def usage_checks() -> dict[str, Column]:
 def usage_rule() -> Column:
     """Nothing rescued; id, time, customer and tower present; known type; each counter NULL
     or not negative."""
-    counters = F.lit(True)
-    for name in COUNTERS:
-        counters = counters & (F.col(name).isNull() | (F.col(name) >= 0))
-    return F.col("_rescued_data").isNull() & _envelope() & counters
+    return all_of(usage_checks())
 
 
 def realtime_rule() -> Column:
