@@ -1,4 +1,4 @@
-"""Repeated passages: runs of lines that an earlier place in the corpus already has."""
+"""Repeated passages: runs of words that an earlier place in the corpus already has."""
 
 from __future__ import annotations
 
@@ -6,99 +6,206 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.llm.state import stored
-from switchyard.llm.texts import SPACE_RUN, bound, word_count
-
-
-def _windows(lines: Column, min_words: int) -> Column:
-    """Each shortest run of lines with ``min_words`` words: its place among the lines with
-    words, first and last line, its smallest line hash and a hash of the whole run."""
-
-    def window(line: Column, at: Column) -> Column:
-        def longer(run: Column, nxt: Column) -> Column:
-            more = F.struct((run["words"] + nxt["words"]).alias("words"), (run["size"] + 1).alias("size"))
-            return F.when(run["words"] >= min_words, run).otherwise(more)
-
-        # Every line has a word, so a run never needs more lines than words.
-        ahead = F.slice(lines, at + 1, min_words)
-        run = F.aggregate(ahead, F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).alias("size")), longer)
-        held = F.slice(lines, at + 1, run["size"])
-        hashes = F.transform(held, lambda x: x["hash"])
-        return F.struct(
-            at.alias("place"),
-            run["size"].alias("size"),
-            run["words"].alias("words"),
-            line["number"].alias("first"),
-            F.element_at(held, -1)["number"].alias("last"),
-            F.array_min(hashes).alias("least"),
-            F.xxhash64(hashes).alias("content"),
-        )
+from switchyard.llm.texts import SPACE_RUN, WORD, bound
 
-    return F.filter(F.transform(lines, window), lambda w: w["words"] >= min_words)
+# One word in so many is a mark by its own hash and the next word's.
+MARK_EVERY = 8
 
 
-def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Delete from ``docs`` (doc_id, text) every run of lines that repeats an earlier one.
-
-    A run counts from ``min_words`` words; lines compare without regard to white space, and
-    lines without words don't count. Winnowing: in every window of lines just long enough, the
-    smallest line hash is the fingerprint, so two places that share such a run share a
-    fingerprint. Fingerprints found at one place only are dropped. The others are extended both
-    ways to the windows around them; a window seen earlier, by doc_id and line, is deleted, and
-    overlapping windows make up the whole repeated run. The first occurrence always stays, also
-    where a run overlaps itself.
-
-    Each occurrence is compared with the first one only, so a passage that very many documents
-    share costs as much as its occurrences.
-
-    Returns doc_id, text (what is left), n_lines, removed (numbers of the deleted lines, from
-    0, in order), one row per input row. A null text stays null and has no lines. Rows
-    repeated with id and text count as one place and keep the same lines. Rows without doc_id
-    come before all others. Other columns are ignored. An empty table gives an empty result.
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), SPACE_RUN), lambda word: F.xxhash64(word))
+
+
+def _marks(hashes: Column, reach: int) -> Column:
+    """Places of words such that any ``reach`` words in a row hold one, chosen by these words alone.
+
+    A word is a mark if its hash mixed with the next word's is a multiple of MARK_EVERY (one word
+    alone would leave long gaps where a few words are frequent). Where ``reach`` words or more
+    have none, the smallest hash of every ``reach`` words among them is one too.
     """
-    text_key = F.xxhash64("text")
-    split = F.split("text", "\n")
-    numbered = F.transform(
-        split,
-        lambda line, i: F.struct(
-            i.alias("number"),
-            F.xxhash64(F.trim(F.regexp_replace(line, SPACE_RUN, " "))).alias("hash"),
-            word_count(line).alias("words"),
+
+    def own_mark(h: Column, i: Column) -> Column:
+        return F.when(h.bitwiseXOR(F.shiftright(F.get(hashes, i + 1), 1)) % MARK_EVERY == 0, i)
+
+    own = F.filter(F.transform(hashes, own_mark), lambda i: i.isNotNull())
+    edges = F.concat(F.array(F.lit(-1)), own, F.array(F.size(hashes)))
+
+    def least(start: Column) -> Column:
+        held = F.slice(hashes, start + 1, reach)
+        return start + F.array_position(held, F.array_min(held)).cast("int") - 1
+
+    def until_next(edges: Column) -> Column:
+        def between(edge: Column, i: Column) -> Column:
+            last = F.get(edges, i + 1) - reach
+            found = F.array_distinct(F.transform(F.sequence(edge + 1, last), least))
+            return F.when(last > edge, F.concat(F.array(edge), found)).otherwise(F.array(edge))
+
+        return F.flatten(F.transform(edges, between))
+
+    return bound(edges, until_next)
+
+
+def _without_words(text: Column, starts: Column, min_words: int) -> Column:
+    """What is left of ``text`` without the ``min_words`` words from each of ``starts``, and the
+    numbers of the lines that lost all their words and go as a whole."""
+    lines = F.split(text, "\n")
+    piece = rf"(?:^{SPACE_RUN})?{WORD}(?:{SPACE_RUN})?"
+
+    # Words with the white space after them, and after each line its end, which has its number.
+    def tokens_of(line: Column, number: Column) -> Column:
+        words = F.regexp_extract_all(line, F.lit(piece), F.lit(0))
+        end = F.struct(F.when(F.size(words) == 0, F.concat(line, F.lit("\n"))).otherwise("\n").alias("text"), number.alias("line"))
+        no_line = F.lit(None).cast("int").alias("line")
+        return F.concat(F.transform(words, lambda w: F.struct(w.alias("text"), no_line)), F.array(end))
+
+    def cut(tokens: Column) -> Column:
+        places = F.filter(
+            F.transform(tokens, lambda t, i: F.when(t["line"].isNull(), i)), lambda i: i.isNotNull()
+        )
+
+        # Each start deletes up to the next one at most, so that no word is listed twice.
+        def gone(places: Column) -> Column:
+            def span(starts: Column) -> Column:
+                def one(start: Column, i: Column) -> Column:
+                    after = F.coalesce(F.get(starts, i + 1) - start, F.lit(min_words))
+                    return F.slice(places, start + 1, F.least(after, F.lit(min_words)))
+
+                return F.flatten(F.transform(starts, one))
+
+            return bound(F.array_sort(starts), span)
+
+        left = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), bound(places, gone))
+
+        def emptied(left: Column) -> Column:
+            def end_of_emptied(at: Column, i: Column) -> Column:
+                before = F.when(i > 0, F.get(left, i - 1)).otherwise(-1)
+                after_end = (before < 0) | F.get(tokens, before)["line"].isNotNull()
+                return F.get(tokens, at)["line"].isNotNull() & (before < at - 1) & after_end
+
+            ends = F.filter(left, end_of_emptied)
+            return bound(
+                ends,
+                lambda ends: F.struct(
+                    F.array_join(F.transform(F.array_except(left, ends), lambda i: F.get(tokens, i)["text"]), "").alias("text"),
+                    F.transform(ends, lambda i: F.get(tokens, i)["line"]).alias("removed"),
+                ),
+            )
+
+        return bound(left, emptied)
+
+    found = bound(F.flatten(F.transform(lines, tokens_of)), cut)
+    # The last line has no line break of its own.
+    return bound(
+        found,
+        lambda x: F.struct(
+            F.substring(x["text"], F.lit(1), F.greatest(F.length(x["text"]) - 1, F.lit(0))).alias("text"),
+            x["removed"].alias("removed"),
         ),
     )
-    lines = docs.select(
-        "doc_id", text_key.alias("text_key"), F.filter(numbered, lambda x: x["words"] > 0).alias("lines")
+
+
+def _without_lines(text: Column) -> Column:
+    """The same for a text that loses every word: lines without words are left."""
+    lines = F.split(text, "\n")
+    worded = F.filter(F.transform(lines, lambda x, i: F.when(x.rlike(WORD), i)), lambda i: i.isNotNull())
+    return F.struct(
+        F.array_join(F.filter(lines, lambda x: ~x.rlike(WORD)), "\n").alias("text"), worded.alias("removed")
     )
-    windows = stored(
-        lines.select(
-            "doc_id", "text_key", F.explode(_windows(F.col("lines"), min_words)).alias("w")
-        ).select("doc_id", "text_key", "w.*")
+
+
+def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Delete from ``docs`` (doc_id, text) every run of words that repeats an earlier one.
+
+    A run counts from ``min_words`` words, wherever in a line it begins or ends; white space and
+    line breaks don't matter. Every ``min_words`` words in a row that stand at an earlier place
+    too, by doc_id and position, are deleted; together they make up the whole repeated run. The
+    first occurrence always stays, also where a run overlaps itself.
+
+    To find them, some words are marked by their hashes alone, so that equal runs have a mark at
+    the same place, with half a run of words after it. Only around marks whose following words
+    stand elsewhere too are all runs of ``min_words`` words compared. Whole copies of an earlier
+    text are told by the text's hash.
+
+    ``min_words`` is 4 at least, as a mark depends on two words.
+
+    Returns doc_id, text (what is left), n_lines, removed (numbers of the lines that lost all
+    their words and were deleted, from 0, in order), one row per input row. A line that loses
+    some of its words keeps the others. A null text stays null and has no lines. Rows repeated
+    with id and text count as one place and keep the same words. Rows without doc_id come before
+    all others. Other columns are ignored. An empty table gives an empty result.
+    """
+    if min_words < 4:
+        raise ValueError("min_words must be 4 at least")
+    gram = min_words // 2
+    reach = min_words - gram + 1
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+
+    def prints(hashes: Column) -> Column:
+        fits = F.filter(_marks(hashes, reach), lambda i: (i >= 0) & (i + gram <= F.size(hashes)))
+        return bound(
+            fits,
+            lambda at: F.struct(
+                at.alias("at"), F.transform(at, lambda i: F.xxhash64(F.slice(hashes, i + 1, gram))).alias("print")
+            ),
+        )
+
+    def if_enough(hashes: Column) -> Column:
+        return F.when(F.size(hashes) >= min_words, prints(hashes))
+
+    # Filtered once stored, so that the filter doesn't compute the marks again.
+    marked = stored(
+        keyed.select("doc_id", "text_key", bound(_word_hashes(F.col("text")), if_enough).alias("m"))
+    ).filter("m is not null")
+    marks = marked.select("doc_id", "text_key", F.explode(F.arrays_zip("m.at", "m.print")).alias("m")).select(
+        "doc_id", "text_key", "m.*"
     )
+    place = F.xxhash64("text_key", "at")
+    shared = marks.groupBy("print").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b").select("print")
+    near = marks.join(shared, "print", "left_semi").groupBy("text_key").agg(
+        F.min(F.struct("doc_id")).alias("first"), F.collect_set("at").alias("marks")
+    ).select(F.col("text_key").alias("key"), F.col("first.doc_id").alias("id"), "marks")
+
+    def runs(hashes: Column) -> Column:
+        def around(mark: Column) -> Column:
+            return F.sequence(F.greatest(mark - reach + 1, F.lit(0)), F.least(mark, F.size(hashes) - min_words))
 
-    shared = windows.groupBy("least").agg(
-        F.min(F.struct("doc_id", "place", "content")).alias("a"), F.max(F.struct("doc_id", "place", "content")).alias("b")
-    ).filter("a != b").select("least")
-    matches = windows.join(shared, "least", "left_semi")
-    run = ["content", "words", "size"]
-    firsts = matches.groupBy(run).agg(
-        F.min(F.struct("doc_id", "place")).alias("origin"), F.count("*").alias("n")
-    ).filter("n > 1")
-    own = F.col("doc_id").eqNullSafe(F.col("origin.doc_id"))
-    repeats = matches.join(firsts, run).filter(~own | (F.col("place") >= F.col("origin.place") + F.col("size")))
-    removed = repeats.groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("first", "last")).alias("runs")
+        return bound(
+            F.array_distinct(F.flatten(F.transform("marks", around))),
+            lambda at: F.struct(
+                at.alias("at"), F.transform(at, lambda i: F.xxhash64(F.slice(hashes, i + 1, min_words))).alias("content")
+            ),
+        )
+
+    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    compared = stored(
+        keyed.join(near, same_row).select("doc_id", "text_key", bound(_word_hashes(F.col("text")), runs).alias("r"))
+    )
+    windows = compared.select("doc_id", "text_key", F.explode(F.arrays_zip("r.at", "r.content")).alias("r")).select(
+        "doc_id", "text_key", "r.*"
+    )
+    where = F.struct("doc_id", "text_key", "at")
+    firsts = windows.groupBy("content").agg(F.min(where).alias("origin"), F.max(where).alias("last")).filter("origin != last")
+    own = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_key") == F.col("origin.text_key"))
+    repeats = windows.join(firsts.select("content", "origin"), "content").filter(
+        ~own | (F.col("at") >= F.col("origin.at") + min_words)
     )
-    numbers = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))))
-
-    removed = removed.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), numbers.alias("removed"))
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("removed"))
-    return docs.select("doc_id", "text", text_key.alias("key_")).join(
-        removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key_") == F.col("key")), "left"
-    ).select(
-        "doc_id",
-        F.when(F.col("removed").isNull(), F.col("text"))
-        .otherwise(bound(split, lambda lines: F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")))
-        .alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).alias("n_lines"),
-        gone.alias("removed"),
+    parts = repeats.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("starts"))
+
+    texts = marked.groupBy("text_key").agg(
+        F.min(F.struct("doc_id")).alias("first"), F.max(F.struct("doc_id")).alias("last")
+    ).filter("first != last")
+    copies = marked.select("doc_id", "text_key").join(texts, "text_key").filter(
+        ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    ).select("doc_id", "text_key", F.lit(None).cast("array<int>").alias("starts")).distinct()
+
+    gone = parts.unionByName(copies).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "starts")
+    untouched = F.struct(F.col("text").alias("text"), F.array().cast("array<int>").alias("removed"))
+    left = (
+        F.when(F.col("key").isNull(), untouched)
+        .when(F.col("starts").isNull(), _without_lines(F.col("text")))
+        .otherwise(_without_words(F.col("text"), F.col("starts"), min_words))
     )
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
+    return keyed.join(gone, same_row, "left").select(
+        "doc_id", n_lines.alias("n_lines"), F.explode(F.array(left)).alias("left")
+    ).select("doc_id", "left.text", "n_lines", "left.removed")
