@@ -1,11 +1,13 @@
 """The operators applied to whole stored tables: each job takes the session and the folder that
-holds ``documents.parquet``, ``embeddings.parquet`` and ``pages.parquet``."""
+holds ``documents.parquet``, ``benchmark.parquet``, ``embeddings.parquet`` and
+``pages.parquet``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.llm.decontamination import find_benchmark_passages, span_words
 from switchyard.llm.embeddings import embedding_duplicates
 from switchyard.llm.exact_dedup import exact_duplicates
 from switchyard.llm.language import predict_languages
@@ -92,3 +94,18 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document; a tenth of them never serves to learn."""
     return score_texts(_documents(spark, root), held_out(10, 0))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in the benchmark, ten words in a row at least, and in
+    which of its items."""
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
+    found = find_benchmark_passages(_documents(spark, root), benchmark, window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        span_words("spans").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
