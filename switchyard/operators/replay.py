@@ -9,7 +9,8 @@ arrivals) behaves as follows, for a watermark delay ``d``:
   without an event time is never late;
 * deduplication within the watermark keeps the first row seen per key; a kept row blocks
   later rows with its key while it is live, that is until the watermark reaches its event
-  time plus ``d``; after that the key may be emitted again;
+  time plus ``d`` (without an event time: until its trigger ends and there is a watermark);
+  after that the key may be emitted again;
 * a tumbling window is emitted once, when the watermark passes its end.
 
 Structured Streaming computes this incrementally with a state store (see
@@ -116,7 +117,7 @@ def dedup_within_watermark(
               named_struct('has', false, 'exp', CAST(NULL AS TIMESTAMP),
                            'kept', CAST(array() AS array<{row_type}>)),
               (s, x) -> IF(
-                  s.has AND (s.exp IS NULL OR x.w IS NULL OR x.w < s.exp),
+                  s.has AND (x.w IS NULL OR x.w < s.exp),
                   s,
                   named_struct('has', true, 'exp', x.exp,
                                'kept', array_append(s.kept, x.row))),
@@ -179,89 +180,3 @@ def closed_tumbling_windows(
         *group_by,
         *[a for a in agg.columns if a not in ("_w", *group_by)],
     )
-
-
-# ------------------------------------------------------------ incremental form
-#
-# The same semantics applied one micro-batch at a time, carrying state between batches:
-# the greatest event time seen so far and the live deduplication keys with their expiry.
-# Because a batch may hold several triggers, the result does not depend on how arrivals
-# are grouped into micro-batches.
-
-DEDUP_STATE_SCHEMA = "key string, exp timestamp"
-
-
-def batch_watermarks(
-    df: DataFrame, event_time: str, delay: str, prior_max: Column, trigger: str = TRIGGER
-) -> DataFrame:
-    """Per-trigger watermarks of one batch, continuing from ``prior_max`` (the greatest
-    event time of earlier batches, a scalar column, NULL when none)."""
-    per_trigger = df.groupBy(trigger).agg(F.max(event_time).alias("max_event_time"))
-    earlier = Window.orderBy(trigger).rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(prior_max, F.max("max_event_time").over(earlier))
-    return per_trigger.withColumn(WATERMARK, seen - _interval(delay))
-
-
-def dedup_with_state(
-    df: DataFrame,
-    state: DataFrame,
-    key: str,
-    event_time: str,
-    delay: str,
-    order: Sequence[str],
-    prior_max: Column,
-    trigger: str = TRIGGER,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One micro-batch of watermark, late drop and deduplication within the watermark.
-
-    ``state`` holds the live keys of earlier batches (``key, exp``; NULL ``exp`` never
-    expires). Returns ``(kept, late, new_state)``: kept rows (input columns), late rows
-    (with ``watermark``) and the live keys after the batch."""
-    marks = batch_watermarks(df, event_time, delay, prior_max, trigger).select(trigger, WATERMARK)
-    marked = df.join(F.broadcast(marks), trigger, "left")
-    late = marked.where(is_late(event_time))
-    on_time = marked.where(~is_late(event_time))
-
-    cols = on_time.columns
-    rest = [c for c in cols if c not in (key, *order)]
-    firsts = on_time.groupBy(key, F.col(trigger).alias("_t")).agg(
-        F.min_by(
-            F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest]),
-            F.struct(*[F.col(c) for c in order]),
-        ).alias("_row")
-    )
-    cand = F.struct(
-        F.col("_t").alias("t"),
-        F.col(f"_row.{WATERMARK}").alias("w"),
-        (F.col(f"_row.{event_time}") + _interval(delay)).alias("exp"),
-        F.col("_row").alias("row"),
-    )
-    per_key = firsts.groupBy(key).agg(
-        F.array_sort(
-            F.collect_list(cand),
-            lambda a, b: F.when(a["t"] < b["t"], -1).when(a["t"] > b["t"], 1).otherwise(0),
-        ).alias("_c")
-    )
-    prior = state.select(F.col("key").alias(key), F.col("exp").alias("_s_exp"), F.lit(True).alias("_s_has"))
-    joined = per_key.join(prior, key, "full")
-    row_type = per_key.schema["_c"].dataType.elementType["row"].dataType.simpleString()
-    fold = F.expr(
-        f"""aggregate(
-              coalesce(_c, array()),
-              named_struct('has', coalesce(_s_has, false), 'exp', _s_exp,
-                           'kept', CAST(array() AS array<{row_type}>)),
-              (s, x) -> IF(
-                  s.has AND (s.exp IS NULL OR x.w IS NULL OR x.w < s.exp),
-                  s,
-                  named_struct('has', true, 'exp', x.exp,
-                               'kept', array_append(s.kept, x.row))))"""
-    )
-    folded = joined.select(F.col(key), fold.alias("_f"))
-    kept = folded.select(F.col(key), F.explode("_f.kept").alias("_row")).select(
-        *[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols]
-    )
-    last_mark = F.greatest(prior_max, df.agg(F.max(event_time)).scalar()) - _interval(delay)
-    new_state = folded.where(
-        F.col("_f.has") & (F.col("_f.exp").isNull() | last_mark.isNull() | (F.col("_f.exp") > last_mark))
-    ).select(F.col(key).cast("string").alias("key"), F.col("_f.exp").alias("exp"))
-    return kept.drop(WATERMARK), late, new_state

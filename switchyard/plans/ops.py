@@ -1,176 +1,29 @@
-"""Operational jobs: a full triggered refresh of every layer, layer reconciliation, and the
-date layout of silver usage."""
+"""Operational jobs: layer reconciliation and the date layout of silver usage."""
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.operators import governance as gov
-from switchyard.operators.layout import write_by_date, write_clustered
+from switchyard.operators import replay
+from switchyard.operators.layout import write_by_date
 from switchyard.operators.quality import assert_counts, quarantine, row_counts
 from switchyard.plans import schemas as s
-from switchyard.plans.billing import billing_summary_of, valid_invoices, valid_payments
-from switchyard.plans.changes import (
-    current_customers,
-    current_subscriptions,
-    customer_changes_typed,
-    customer_changes_valid,
-    customer_history_of,
-    customer_rule,
-    subscription_changes_typed,
-    subscription_changes_valid,
-    subscription_rule,
-)
-from switchyard.plans.digital import digital_rule, silver_digital, typed_digital
-from switchyard.plans.landing import TRIGGER, LandingZone
-from switchyard.plans.profile import EXPORT_COLUMNS, PII_COLUMNS, PII_TAGS, profile_of
+from switchyard.plans.landing import LandingZone
 from switchyard.plans.usage import (
+    realtime_rule,
     silver_realtime,
     silver_usage,
     topic_typed,
-    realtime_rule,
-    usage_by_region_of,
     usage_rule,
     usage_typed,
     window_totals,
 )
-from switchyard.operators import replay
 from switchyard.session import new_workspace
 
 
-class StoredZone(LandingZone):
-    """A landing zone whose bronze and reference tables are read from stored tables
-    written by a refresh, so downstream layers read bronze once instead of re-parsing
-    the landing lines."""
-
-    def __init__(self, spark: SparkSession, root: str, tables: str):
-        super().__init__(spark, root)
-        self.tables = tables
-
-    def stored(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.tables}/{name}")
-
-    def customer_changes(self) -> DataFrame:
-        return self.stored("ingest_customer_changes")
-
-    def subscription_changes(self) -> DataFrame:
-        return self.stored("ingest_subscription_changes")
-
-    def invoices(self) -> DataFrame:
-        return self.stored("ingest_invoices")
-
-    def payments(self) -> DataFrame:
-        return self.stored("ingest_payments")
-
-    def usage(self) -> DataFrame:
-        return self.stored("ingest_usage_files")
-
-    def digital_events(self) -> DataFrame:
-        return self.stored("ingest_digital_events")
-
-    def plans(self) -> DataFrame:
-        return self.stored("load_plans")
-
-    def regions(self) -> DataFrame:
-        return self.stored("load_regions")
-
-    def cell_towers(self) -> DataFrame:
-        return self.stored("load_cell_towers")
-
-
-class Refresh:
-    """One triggered refresh of every layer, in dependency order. Each refresh writes a
-    new version folder under ``tables`` (``refresh=<id>``) and never removes earlier ones;
-    readers take the latest complete version."""
-
-    def __init__(self, spark: SparkSession, root: str, tables: str):
-        self.spark = spark
-        self.landing = LandingZone(spark, root)
-        self.tables = f"{tables.rstrip('/')}/refresh={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        self.zone = StoredZone(spark, root, self.tables)
-        self.counts: dict[str, int] = {}
-
-    def _write(
-        self, name: str, df: DataFrame, by_date: str | None = None, cluster_by: list[str] | None = None
-    ) -> DataFrame:
-        """Write one table: facts laid out by a date column, dimensions range-clustered by
-        key, everything else as is; returns the stored table read back."""
-        path = f"{self.tables}/{name}"
-        if by_date:
-            write_by_date(df, path, by_date)
-        elif cluster_by:
-            write_clustered(df, path, cluster_by)
-        else:
-            df.write.mode("errorifexists").parquet(path)
-        stored = self.spark.read.parquet(path)
-        self.counts[name] = stored.count()
-        return stored
-
-    def run(self) -> dict[str, int]:
-        lz, z = self.landing, self.zone
-        # Bronze and reference tables.
-        self._write("ingest_customer_changes", lz.customer_changes())
-        self._write("ingest_subscription_changes", lz.subscription_changes())
-        self._write("ingest_invoices", lz.invoices())
-        self._write("ingest_payments", lz.payments())
-        self._write("ingest_usage_files", lz.usage(), by_date=TRIGGER)
-        self._write("ingest_digital_events", lz.digital_events())
-        self._write("load_plans", lz.plans())
-        self._write("load_regions", lz.regions())
-        self._write("load_cell_towers", lz.cell_towers())
-        # Silver change logs and quarantines.
-        valid_customers = self._write("validate_customer_changes", customer_changes_valid(z))
-        self._write(
-            "quarantine_customer_changes",
-            quarantine(customer_changes_typed(z), customer_rule(), s.CUSTOMER_REJECT),
-        )
-        valid_subs = self._write("validate_subscription_changes", subscription_changes_valid(z))
-        self._write(
-            "quarantine_subscription_changes",
-            quarantine(subscription_changes_typed(z), subscription_rule(), s.SUBSCRIPTION_REJECT),
-        )
-        customers = self._write(
-            "customer_current", current_customers(valid_customers), cluster_by=["customer_id"]
-        )
-        self._write("customer_history", customer_history_of(valid_customers))
-        subscriptions = self._write(
-            "subscription_current", current_subscriptions(valid_subs), cluster_by=["subscription_id"]
-        )
-        # Usage, digital and billing silver.
-        usage_silver = self._write(
-            "usage_events_silver",
-            silver_usage(z).withColumn("usage_date", F.to_date("event_time")),
-            by_date="usage_date",
-        )
-        self._write("usage_quarantine", quarantine(usage_typed(z), usage_rule(), s.USAGE_REJECT))
-        self._write("usage_5m", window_totals(usage_silver))
-        self._write("digital_events_silver", silver_digital(z))
-        self._write("digital_quarantine", quarantine(typed_digital(z), digital_rule(), s.DIGITAL_REJECT))
-        invoices = self._write("invoices_silver", valid_invoices(z))
-        payments = self._write("payments_silver", valid_payments(z))
-        # Gold.
-        profile = self._write(
-            "customer_profile", profile_of(customers, subscriptions, z.plans()), cluster_by=["customer_id"]
-        )
-        self._write("billing_summary", billing_summary_of(invoices, payments))
-        self._write("usage_by_region", usage_by_region_of(usage_silver, customers))
-        tagged = gov.tag_columns(profile, PII_TAGS)
-        self._write("sanitized_export", gov.sanitize(tagged, EXPORT_COLUMNS, PII_COLUMNS))
-        return dict(self.counts)
-
-
-def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh every layer from what has landed, then report each table's row count."""
-    workspace = new_workspace(spark, "refresh")
-    counts = Refresh(spark, root, f"{workspace}/tables").run()
-    return spark.createDataFrame(list(counts.items()), "dataset string, rows bigint")
-
-
 def layer_counts(landing: LandingZone) -> DataFrame:
     """Row counts of every layer of both usage paths (and events in the window tables)."""
     # Shared subplans appear once per consumer in one query; Spark reuses their exchanges.

@@ -5,6 +5,7 @@ line-level shape, ``line, _source_file, _landed_at, _line_number``:
 
 * ``landing_lines`` reads a table of already-landed lines (``file_path, line_number,
   landed_at, line``), as kept by a landing zone that records when each file arrived;
+* ``landing_table_stream`` reads such a table as a stream of newly landed lines;
 * ``landing_lines_stream`` reads the raw files as a stream, taking the path and arrival time
   from the file metadata.
 
@@ -57,6 +58,21 @@ def landing_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+LANDING_SCHEMA = "file_path string, line_number int, landed_at timestamp, line string"
+
+
+def landing_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a landing table that grows by appended files, as a stream: each run of the
+    consuming query reads only what was appended since its last one."""
+    df = spark.readStream.schema(LANDING_SCHEMA).parquet(path)
+    return df.where(_non_blank(F.col("line"))).select(
+        F.col("line"),
+        F.col("file_path").alias(SOURCE_FILE),
+        F.col("landed_at").alias(LANDED_AT),
+        F.col("line_number").alias(LINE_NUMBER),
+    )
+
+
 def landing_lines_stream(
     spark: SparkSession,
     directory: str,

@@ -1,10 +1,9 @@
 """Incremental change apply: fold each batch of changes into stored SCD tables.
 
-Each batch writes a new version of the stored tables into a folder named by its batch
-number and then a commit record; a batch reads the latest committed version before it.
-Replaying a batch rewrites its own version from the same inputs, and SCD1's tie-breaking
-makes folding the same change twice harmless, so a replay changes nothing. A restart
-resumes after the last committed batch.
+Each batch writes what it changed into a folder named by its number, from the state that
+earlier batches left. Replaying a batch rewrites its own folder from the same inputs, and
+SCD1's tie-breaking makes folding the same change twice harmless, so a replay changes
+nothing. A restart resumes after the last batch.
 
 * Current state (SCD1) keeps deletes as tombstones, so a late upsert with a lower sequence
   cannot revive a deleted key; the published table drops them.
@@ -15,11 +14,14 @@ resumes after the last committed batch.
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from switchyard.operators import cdc
 from switchyard.session import ensure_folder
@@ -75,8 +77,18 @@ class VersionedTables:
         return self.spark.read.schema(schema).parquet(self.path(table, batch))
 
 
+# Buckets of a stored current state; a batch rewrites those it has changes for.
+BUCKETS = 32
+
+
 class IncrementalCurrentState:
-    """SCD1 current state maintained by folding batches of valid changes."""
+    """SCD1 current state maintained by folding batches of valid changes.
+
+    The state is stored in buckets of keys. A batch reads the buckets it has changes for, folds
+    the changes in and writes these buckets into a folder of its own,
+    ``batch=<number>/_bucket=<bucket>``; the newest folder of a bucket is its state. Choose
+    ``buckets`` so that one fits a task, and keep it.
+    """
 
     def __init__(
         self,
@@ -86,26 +98,55 @@ class IncrementalCurrentState:
         columns: Sequence[str],
         is_delete: Callable[[], Column],
         sequence: str = "sequence",
+        buckets: int = BUCKETS,
     ):
-        self.tables = VersionedTables(spark, root)
+        self.spark, self.root, self.buckets = spark, ensure_folder(root), buckets
         self.keys, self.columns, self.is_delete, self.sequence = list(keys), list(columns), is_delete, sequence
+        self._versions = self._stored_versions()
+
+    def _stored_versions(self) -> dict[int, set[int]]:
+        """Batches that wrote each bucket."""
+        try:
+            files = self.spark.read.schema("_bucket int").parquet(self.root).inputFiles()
+        except AnalysisException:
+            files = []
+        versions: dict[int, set[int]] = {}
+        for batch, bucket in re.findall(r"/batch=(\d+)/_bucket=(\d+)/", "\n".join(files)):
+            versions.setdefault(int(bucket), set()).add(int(batch))
+        return versions
+
+    def last_batch(self) -> int | None:
+        """The last batch applied; a restarted job goes on behind it."""
+        return max((max(batches) for batches in self._versions.values()), default=None)
+
+    def _state(self, buckets: Sequence[int], schema: StructType, before: float = math.inf) -> DataFrame:
+        newest = {b: max((v for v in self._versions.get(b, ()) if v < before), default=None) for b in buckets}
+        paths = [f"{self.root}/batch={v}/_bucket={b}" for b, v in newest.items() if v is not None]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        prev = self.tables.last_committed(before=batch)
-        new = changes.select(
-            *self.columns, F.coalesce(self.is_delete(), F.lit(False)).alias(cdc.IS_DELETE)
-        )
-        stored = self.tables.read("state", prev, new.schema)
+        """Fold ``changes`` in as number ``batch``. Repeating a batch writes what it wrote."""
+        new = changes.select(*self.columns, F.coalesce(self.is_delete(), F.lit(False)).alias(cdc.IS_DELETE))
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        touched = [row[0] for row in new.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        stored = self._state(touched, new.schema, before=batch)
         folded = cdc.scd1_fold(stored.unionByName(new), self.keys, self.sequence, keep_tombstones=True)
-        self.tables.write(folded.select(*self.columns, cdc.IS_DELETE), "state", batch)
-        self.tables.commit(batch)
+        folded.select(*new.columns, bucket.alias("_bucket")).repartition("_bucket").write.mode(
+            "overwrite"
+        ).partitionBy("_bucket").parquet(f"{self.root}/batch={batch}")
+        for b in touched:
+            self._versions.setdefault(b, set()).add(batch)
 
     def current(self) -> DataFrame:
-        last = self.tables.last_committed()
-        if last is None:
-            raise RuntimeError("no batch has been committed")
-        state = self.tables.spark.read.parquet(self.tables.path("state", last))
-        return state.where(~F.col(cdc.IS_DELETE)).select(*self.columns)
+        if not self._versions:
+            raise RuntimeError("no batch has been applied")
+        sample = max(self._versions[min(self._versions)])
+        schema = self.spark.read.parquet(f"{self.root}/batch={sample}/_bucket={min(self._versions)}").schema
+        return self._state(list(self._versions), schema).where(~F.col(cdc.IS_DELETE)).select(*self.columns)
 
 
 class IncrementalHistory:

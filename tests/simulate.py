@@ -14,16 +14,19 @@ def simulate(rows, key, event_time, trigger, order, valid, delay=dt.timedelta(mi
     for r in rows:
         by_trigger.setdefault(r[trigger], []).append(r)
     greatest, state, out, late = None, {}, [], []
-    for batch in by_trigger.values():
+    for number, batch in enumerate(by_trigger.values()):
         mark = greatest - delay if greatest is not None else None
         for r in batch:
             if r[event_time] is not None and mark is not None and r[event_time] <= mark:
                 late.append(r)
                 continue
             k = r[key]
-            if k in state and (mark is None or state[k] is None or mark < state[k]):
-                continue
-            state[k] = r[event_time] + delay if r[event_time] is not None else None
+            if k in state:
+                # A kept row without a time blocks its id until its trigger ends.
+                seen, until = state[k]
+                if seen == number or mark is None or (until is not None and mark < until):
+                    continue
+            state[k] = number, r[event_time] + delay if r[event_time] is not None else None
             if valid(r):
                 out.append(r)
         for r in batch:

@@ -8,7 +8,7 @@ import os
 from switchyard.plans import usage
 from switchyard.plans.landing import LandingZone
 from switchyard.streaming.discovery import FileDiscovery
-from switchyard.streaming.usage_exact import ExactUsagePaths, ExactUsageStream
+from switchyard.plans.refresh import Refresh
 from switchyard.streaming.usage_stream import UsageStreamingPath, UsageStreamPaths
 
 from tests.conftest import ts, write_landing
@@ -32,40 +32,30 @@ SILVER_KEY = ["_source_file", "event_id", "event_time", "bytes_down"]
 WINDOW_KEY = ["window_start", "event_type", "event_count", "bytes_up", "bytes_down", "duration_seconds"]
 
 
-def test_exact_stream_is_independent_of_batching_and_restarts(spark, scratch):
+def test_usage_tables_do_not_depend_on_batching_or_restarts(spark, scratch):
     files = _random_usage(11, n=240)
     write_landing(spark, scratch, "usage_files", files)
     lz = LandingZone(spark, scratch)
-    expect_silver = _rows(usage.silver_usage(lz), SILVER_KEY)
-    expect_windows = _rows(usage.window_totals(usage.silver_usage(lz)), WINDOW_KEY)
-
-    daily = ExactUsagePaths(landing=f"{scratch}/daily/landing", workspace=f"{scratch}/daily")
-    stream = ExactUsageStream(spark, daily)
+    silver = usage.silver_usage(lz)
+    expected = _rows(silver, SILVER_KEY), _rows(usage.window_totals(silver), WINDOW_KEY)
     days = sorted({landed[:10] for _, landed, _ in files})
-    for i, day in enumerate(days):
-        for path, landed, recs in files:
-            if landed.startswith(day):
-                _deliver(daily.landing, path, landed, recs)
-        stream.run()
-        if i == 2:
-            stream = ExactUsageStream(spark, daily)  # restart from the checkpoint
-    before = stream.table("usage_5m").count()
-    stream.run()  # nothing new
-    assert stream.table("usage_5m").count() == before
-    assert _rows(stream.table("silver_usage"), SILVER_KEY) == expect_silver
-    assert _rows(stream.table("usage_5m"), WINDOW_KEY) == expect_windows
-    counts = {r["dataset"]: r["rows"] for r in stream.layer_counts().collect()}
-    assert counts["silver_usage"] == len(expect_silver)
-    assert counts["usage_5m"] == len(expect_windows)
-    assert counts["bronze_usage"] == stream.table("bronze_usage").count()
-
-    once = ExactUsagePaths(landing=f"{scratch}/once/landing", workspace=f"{scratch}/once")
-    for path, landed, recs in files:
-        _deliver(once.landing, path, landed, recs)
-    single = ExactUsageStream(spark, once)
-    single.run()
-    assert _rows(single.table("silver_usage"), SILVER_KEY) == expect_silver
-    assert _rows(single.table("usage_5m"), WINDOW_KEY) == expect_windows
+    for name, groups in (("daily", [[d] for d in days]), ("once", [days])):
+        landing = f"{scratch}/{name}/landing"
+        for group in groups:
+            write_landing(
+                spark, landing, "arrivals", [f for f in files if f[1][:10] in group]
+            )
+            os.makedirs(f"{landing}/usage_files", exist_ok=True)
+            for part in os.listdir(f"{landing}/arrivals.parquet"):
+                if part.startswith("part-"):
+                    os.replace(f"{landing}/arrivals.parquet/{part}", f"{landing}/usage_files/{part}")
+            # Each run continues from the stored progress in a new instance.
+            path = Refresh(spark, landing, f"{scratch}/{name}")
+            path.run_usage()
+        found = [path.tables.table(t) for t in ("usage_events_silver", "usage_5m")]
+        assert (_rows(found[0], SILVER_KEY), _rows(found[1], WINDOW_KEY)) == expected
+        path.run_usage()  # nothing new
+        assert (found[0].count(), found[1].count()) == tuple(map(len, expected))
 
 
 def test_builtin_stream_windows_with_daily_runs(spark, scratch):
