@@ -77,6 +77,41 @@ def scd1_fold(
     return out.where(~F.col(IS_DELETE)).drop(IS_DELETE)
 
 
+def scd1_by_period(
+    changes: DataFrame,
+    keys: Sequence[str],
+    is_delete: Column,
+    period: Column,
+    sequence: str = "sequence",
+    tiebreak: Sequence[str] = ("event_id",),
+) -> DataFrame:
+    """Current state of each key as it stood at the end of every period, in one pass.
+
+    ``period`` is the period in which a change takes effect. Of the changes that took effect in
+    a period or before, the one ``scd1`` would choose is the state at its end. Only the best
+    change of each key and period leaves a task; the greatest of these so far is the state.
+
+    One row per key and period with changes: the state's columns, ``_is_delete``,
+    ``from_period`` and ``to_period`` (exclusive; NULL for the last)."""
+    df = changes.withColumns({IS_DELETE: F.coalesce(is_delete, F.lit(False)), "from_period": period})
+    rest = [c for c in changes.columns if c not in keys]
+    best = df.groupBy(*keys, "from_period").agg(F.max(_order_struct(sequence, tiebreak, rest)).alias(_WINNER))
+    w = Window.partitionBy(*keys).orderBy("from_period")
+    state = best.select(
+        *keys,
+        F.max(_WINNER).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(_WINNER),
+        "from_period",
+        F.lead("from_period").over(w).alias("to_period"),
+    )
+    return state.select(
+        *keys,
+        *[F.col(f"{_WINNER}.{c}").alias(c) for c in rest],
+        F.col(f"{_WINNER}._o_del").alias(IS_DELETE),
+        "from_period",
+        "to_period",
+    )
+
+
 # Sequence numbers that one task orders; a key's changes are cut at its multiples.
 SEGMENT = 100_000
 
