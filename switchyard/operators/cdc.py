@@ -229,6 +229,27 @@ def scd2(
 CHANGE_TYPE = "change_type"
 
 
+def _feed_entries(sides: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Entries that lead from image ``_b`` to image ``_a`` of a row (NULL: there is none)."""
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(f"_b.{c}").eqNullSafe(F.col(f"_a.{c}"))
+
+    def entry(kind: str, image: str) -> Column:
+        return F.struct(F.lit(kind).alias(CHANGE_TYPE), F.col(image).alias("_img"))
+
+    entries = (
+        F.when(F.col("_b").isNull(), F.array(entry("insert", "_a")))
+        .when(F.col("_a").isNull(), F.array(entry("delete", "_b")))
+        .otherwise(F.array(entry("update_preimage", "_b"), entry("update_postimage", "_a")))
+    )
+    present = F.col("_b").isNotNull() | F.col("_a").isNotNull()
+    differing = sides.where(present & ~(F.col("_b").isNotNull() & F.col("_a").isNotNull() & same))
+    return differing.select(*keep, F.explode(entries).alias("_c")).select(
+        *keep, F.col(f"_c.{CHANGE_TYPE}").alias(CHANGE_TYPE), *[F.col(f"_c._img.{c}").alias(c) for c in columns]
+    )
+
+
 def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Row-level changes from snapshot ``before`` to snapshot ``after`` (both keyed by
     ``keys``): ``insert`` (only after), ``delete`` (only before, with the before row),
@@ -245,24 +266,7 @@ def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
         allowMissingColumns=False,
     )
     sides = tagged.groupBy(*keys).agg(F.max("_b").alias("_b"), F.max("_a").alias("_a"))
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"_b.{c}").eqNullSafe(F.col(f"_a.{c}"))
-
-    def entry(kind: str, image: str) -> Column:
-        return F.struct(F.lit(kind).alias(CHANGE_TYPE), F.col(image).alias("_img"))
-
-    changes = (
-        F.when(F.col("_b").isNull(), F.array(entry("insert", "_a")))
-        .when(F.col("_a").isNull(), F.array(entry("delete", "_b")))
-        .otherwise(F.array(entry("update_preimage", "_b"), entry("update_postimage", "_a")))
-    )
-    differing = sides.where(~(F.col("_b").isNotNull() & F.col("_a").isNotNull() & same))
-    exploded = differing.select(F.explode(changes).alias("_c"))
-    return exploded.select(
-        F.col(f"_c.{CHANGE_TYPE}").alias(CHANGE_TYPE),
-        *[F.col(f"_c._img.{c}").alias(c) for c in cols],
-    )
+    return _feed_entries(sides, cols)
 
 
 def scd1_change_feed(
@@ -298,24 +302,31 @@ def scd1_change_feed(
         )
 
     sides = both.select(*keys, image("_bw").alias("_b"), image("_aw").alias("_a"))
-    same = F.lit(True)
-    for c in out_cols:
-        same = same & F.col(f"_b.{c}").eqNullSafe(F.col(f"_a.{c}"))
-    present = F.col("_b").isNotNull() | F.col("_a").isNotNull()
-    differing = sides.where(present & ~(F.col("_b").isNotNull() & F.col("_a").isNotNull() & same))
+    return _feed_entries(sides, out_cols)
 
-    def entry(kind: str, img: str) -> Column:
-        return F.struct(F.lit(kind).alias(CHANGE_TYPE), F.col(img).alias("_img"))
 
-    changes_col = (
-        F.when(F.col("_b").isNull(), F.array(entry("insert", "_a")))
-        .when(F.col("_a").isNull(), F.array(entry("delete", "_b")))
-        .otherwise(F.array(entry("update_preimage", "_b"), entry("update_postimage", "_a")))
-    )
-    return differing.select(F.explode(changes_col).alias("_c")).select(
-        F.col(f"_c.{CHANGE_TYPE}").alias(CHANGE_TYPE),
-        *[F.col(f"_c._img.{c}").alias(c) for c in out_cols],
+def scd1_change_log(
+    changes: DataFrame,
+    keys: Sequence[str],
+    is_delete: Column,
+    refresh: Column,
+    columns: Sequence[str],
+    sequence: str = "sequence",
+    tiebreak: Sequence[str] = ("event_id",),
+) -> DataFrame:
+    """What every refresh changes in an SCD1 table (state columns ``columns``) that starts empty:
+    ``refresh`` and the entries of ``change_feed`` between the states before and after it.
+
+    ``refresh`` is the refresh that brings a change in. A key's states are compared with each
+    other, one row per key and refresh with changes, so no state of the whole table is built."""
+    states = scd1_by_period(
+        changes.select(*dict.fromkeys([*columns, sequence, *tiebreak]), is_delete.alias("_deleted"), refresh.alias("_refresh")),
+        keys, F.col("_deleted"), F.col("_refresh"), sequence, tiebreak,
     )
+    image = F.when(~F.col(IS_DELETE), F.struct(*[F.col(c) for c in columns]))
+    w = Window.partitionBy(*keys).orderBy("from_period")
+    sides = states.select(F.col("from_period").alias("refresh"), image.alias("_a"), F.lag(image).over(w).alias("_b"))
+    return _feed_entries(sides, columns, ["refresh"])
 
 
 def apply_change_feed(before: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@ change feeds between refreshes."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from switchyard.operators import cdc
 from switchyard.operators.quality import expect_or_drop, quarantine
 from switchyard.plans import schemas as s
 from switchyard.plans.landing import LandingZone
+from switchyard.session import new_workspace
 
 PROVENANCE = ["_rescued_data", "_source_file", "_ingested_at"]
 CUSTOMER_COLUMNS = [
@@ -127,6 +129,40 @@ def customer_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed.select(cdc.CHANGE_TYPE, *CUSTOMER_COLUMNS)
 
 
+def change_log_of(valid: DataFrame) -> DataFrame:
+    """Entries of the change log of customer current state, with one refresh per arrival day."""
+    log = cdc.scd1_change_log(
+        valid, ["customer_id"], is_delete(), F.to_date("_landed_at"), CUSTOMER_COLUMNS
+    )
+    return log.withColumnRenamed("refresh", "refresh_date")
+
+
+def append_change_log(valid: DataFrame, path: str) -> None:
+    """Append the entries of refreshes that the log at ``path`` does not have yet, laid out by
+    refresh, so that a reader can take those after a date. Earlier entries are never altered;
+    a repeated refresh adds none."""
+    spark = valid.sparkSession
+    log = change_log_of(valid)
+    try:
+        last = spark.read.schema(log.schema).parquet(path).agg(F.max("refresh_date")).first()[0]
+    except AnalysisException:  # no log yet
+        last = None
+    new = log if last is None else log.where(F.col("refresh_date") > F.lit(last))
+    new.repartition("refresh_date").write.mode("append").partitionBy("refresh_date").parquet(path)
+
+
+def customer_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of the customer current-state table, refreshed once per arrival day: the
+    stored log after an earlier run over the lines landed before the boundary and a second run
+    that continues it."""
+    path = f"{new_workspace(spark, 'customer-change-log')}/log"
+    valid = customer_changes_valid(LandingZone(spark, root))
+    append_change_log(valid.where(F.col("_landed_at") < F.lit(FEED_BOUNDARY).cast("timestamp")), path)
+    append_change_log(valid, path)
+    log = spark.read.schema(change_log_of(valid).schema).parquet(path)
+    return log.select("refresh_date", cdc.CHANGE_TYPE, *CUSTOMER_COLUMNS)
+
+
 def consistency_issues(history: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """Keys where the open history versions and the current state disagree:
     ``only_current``, ``only_history`` or ``differs`` (any column, NULL equal to NULL)."""

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions import normalize, utc_date, utc_month, utc_timestamp
+from switchyard.functions.json_rescue import JSON_OPTIONS, only_object
 from switchyard.operators import replay
 from switchyard.operators.joins import lookup_join
 from switchyard.operators.quality import all_of, first_failed_check, quarantine
@@ -153,7 +154,7 @@ def usage_5m(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_topic_usage(bronze: DataFrame) -> DataFrame:
     """Parse the payload (no rescue), type it, and zero-fill missing counters."""
-    payload = F.from_json(F.col("json_payload"), s.USAGE)
+    payload = F.from_json(only_object(F.col("json_payload")), s.USAGE, JSON_OPTIONS)
     fields = {f.name: payload.getField(f.name) for f in s.USAGE.fields}
     passthrough = [c for c in (TRIGGER,) if c in bronze.columns]
     decoded = bronze.select(

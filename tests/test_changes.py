@@ -202,3 +202,15 @@ def test_single_pass_change_feed_equals_snapshot_difference(spark):
     feed = cdc.scd1_change_feed(df, ["customer_id"], F.col("op") == "D", in_before, CUSTOMER_COLUMNS)
     got = sorted(map(tuple, feed.select(cdc.CHANGE_TYPE, *CUSTOMER_COLUMNS).collect()))
     assert got == want
+
+
+def test_change_log_leads_from_an_empty_table_to_every_day(spark):
+    df = spark.createDataFrame(_random_changes(6), SCHEMA)
+    log = cdc.scd1_change_log(df, ["customer_id"], F.col("op") == "D", F.col("day"), CUSTOMER_COLUMNS).persist()
+    state = current_customers(df.limit(0))
+    for day in range(5):
+        today = log.where(F.col("refresh") == day).drop("refresh")
+        after = current_customers(df.where(F.col("day") <= day))
+        want = cdc.change_feed(state, after, ["customer_id"])
+        assert sorted(map(tuple, today.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+        state = after
