@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -24,16 +25,14 @@ UNKNOWN = "und"
 
 @cache
 def _letters() -> np.ndarray:
-    """For each code point of the basic plane, itself if a letter, else a space."""
-    return np.array([i if chr(i).isalpha() else 32 for i in range(1 << 16)], dtype=np.uint32)
+    """For each code point, itself if a letter, else a space."""
+    return np.array([i if chr(i).isalpha() else 32 for i in range(sys.maxunicode + 1)], dtype=np.uint32)
 
 
 def _codes(text: str) -> np.ndarray:
     """Code points of a lower-cased text; characters other than letters become spaces, and
     two spaces end it."""
-    codes = np.frombuffer((text.lower() + "  ").encode("utf-32-le", "replace"), dtype=np.uint32)
-    basic = _letters()[np.minimum(codes, 0xFFFF)]
-    return np.where(codes > 0xFFFF, codes, basic)
+    return _letters()[np.frombuffer((text.lower() + "  ").encode("utf-32-le", "replace"), dtype=np.uint32)]
 
 
 def _parts(texts: list[str | None]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:

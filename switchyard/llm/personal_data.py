@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from switchyard.llm.state import stored
@@ -52,27 +53,53 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
+def running_sums(values: Column) -> Column:
+    """The sum of an array of int up to each element. It is taken within blocks and then over the
+    blocks, as appending to one array of n elements would copy it n times."""
+
+    def sums(part: Column, first: int | None = None) -> Column:
+        start = F.array() if first is None else F.array(F.lit(first))
+        last = lambda done: F.coalesce(F.get(done, F.size(done) - 1), F.lit(0))
+        return F.aggregate(part, start.cast("array<int>"), lambda done, x: F.array_append(done, last(done) + x))
+
+    def in_blocks(values: Column) -> Column:
+        side = F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int")
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), side)
+        return F.transform(starts, lambda start: sums(F.slice(values, start, side)))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda part: F.coalesce(F.get(part, F.size(part) - 1), F.lit(0)))
+        add = lambda before: F.transform(blocks, lambda part, k: F.transform(part, lambda x: x + F.get(before, k)))
+        return F.flatten(bound(sums(totals, 0), add))
+
+    return bound(bound(values, in_blocks), joined)
+
+
 def _spans(text: Column, pattern: str, around: bool = False) -> Column:
     """Matches with their start and end in code points: what lies between matches, and the
     matches themselves, add up to the position. With ``around``, also the words near by."""
 
-    def add(between: Column, done: Column, value: Column) -> Column:
-        at = F.size(done["spans"])
-        start = done["end"] + F.length(F.get(between, at))
-        fields = [start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")]
-        if around:
-            before = F.split(F.trim(F.regexp_replace(F.right(F.get(between, at), F.lit(AROUND)), SPACE_RUN, " ")), " ")
-            after = F.split(F.trim(F.regexp_replace(F.left(F.get(between, at + 1), F.lit(AROUND)), SPACE_RUN, " ")), " ")
-            fields += [F.reverse(before).alias("before"), after.alias("after")]
-        return F.struct((start + F.length(value)).alias("end"), F.array_append(done["spans"], F.struct(*fields)).alias("spans"))
-
-    words = "before:array<string>,after:array<string>"
-    kind = "array<struct<start:int,end:int,value:string" + f",{words}" * around + ">>"
-    none = F.struct(F.lit(0).alias("end"), F.array().cast(kind).alias("spans"))
+    def spans(between: Column, found: Column, ends: Column) -> Column:
+        def one(value: Column, i: Column) -> Column:
+            end = F.get(ends, i)
+            fields = [(end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")]
+            if around:
+                before = F.split(F.trim(F.regexp_replace(F.right(F.get(between, i), F.lit(AROUND)), SPACE_RUN, " ")), " ")
+                after = F.split(F.trim(F.regexp_replace(F.left(F.get(between, i + 1), F.lit(AROUND)), SPACE_RUN, " ")), " ")
+                fields += [F.reverse(before).alias("before"), after.alias("after")]
+            return F.struct(*fields)
+
+        return F.transform(found, one)
+
     both = F.struct(
         F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found")
     )
-    return bound(both, lambda b: F.aggregate(b["found"], none, lambda done, value: add(b["between"], done, value)))["spans"]
+
+    def placed(b: Column) -> Column:
+        sizes = F.transform(b["found"], lambda value, i: F.length(F.get(b["between"], i)) + F.length(value))
+        return bound(running_sums(sizes), lambda ends: spans(b["between"], b["found"], ends))
+
+    return bound(both, placed)
 
 
 def well_formed(text: Column, kind: str) -> Column:
@@ -96,13 +123,14 @@ def _looks_like(value: Column) -> Column:
     )
 
 
-def _discovered(places: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
+def _discovered(places: DataFrame, confidence: float, support: int) -> DataFrame:
     """Unseen identifiers among ``places`` (row, kind, value, known, near, far).
 
     A pattern is a kind and a word next to its identifiers. Its score is the mean score of the
     identifiers it stands with, times how much more often the word stands next to identifiers
     than a few words away, where common words are as frequent. An identifier's score is that
-    of its best pattern, or 1 if well-formed. Scores pass to and fro for ``rounds``.
+    of its best pattern, or 1 if well-formed. Scores pass to and fro, and only rise, until a
+    round raises them by less than a thousandth in all and finds no new identifier.
     """
     pairs = places.select("kind", "value", "known", F.explode("near").alias("word"))
     away = places.select("kind", F.explode("far").alias("word")).groupBy("kind", "word").agg(F.count("*").alias("away"))
@@ -116,7 +144,9 @@ def _discovered(places: DataFrame, rounds: int, confidence: float, support: int)
     )
     special = stored(special)
     scores = graph.select("kind", "value", F.col("known").cast("double").alias("score")).groupBy("kind", "value").agg(F.max("score").alias("score"))
-    for _ in range(rounds):
+    reached = F.count_if(F.col("score") >= confidence), F.coalesce(F.sum("score"), F.lit(0.0))
+    before, now = None, scores.agg(*reached).first()
+    while before is None or now[0] > before[0] or now[1] > 1.001 * before[1]:
         patterns = (
             graph.join(scores, ["kind", "value"])
             .groupBy("kind", "word")
@@ -129,11 +159,47 @@ def _discovered(places: DataFrame, rounds: int, confidence: float, support: int)
             .groupBy("kind", "value")
             .agg(F.greatest(F.max(F.col("known").cast("double")), F.coalesce(F.max("pattern"), F.lit(0.0))).alias("score"))
         )
+        before, now = now, scores.agg(*reached).first()
     return scores.filter(F.col("score") >= confidence).select("kind", "value")
 
 
+def _places(found: DataFrame) -> DataFrame:
+    """Candidates of ``found`` (doc_id, text_key, base, loose) that overlap a well-formed
+    identifier (known, with its kind) or look like one: one row each, with the words near by."""
+    row = ["doc_id", "text_key"]
+    seen = F.flatten(F.array(*(F.transform(F.col(f"base.{k}"), _labelled(k)) for k in KINDS)))
+    loose = found.select(*row, F.explode("loose").alias("l")).select(
+        *row, F.col("l.start").alias("start"), F.col("l.end").alias("end"), F.lit(None).cast("string").alias("kind"),
+        F.regexp_replace("l.value", r"[.,;:!?)]+$", "").alias("value"),
+        F.filter(_sides(1, NEAR), lambda w: w != "").alias("near"),
+        F.filter(_sides(1 + NEAR, FAR), lambda w: w != "").alias("far"),
+    )
+    spans = found.filter(F.size("loose") > 0).select(*row, F.explode(seen).alias("s")).select(*row, "s.start", "s.end", "s.kind")
+    # Of the identifiers that begin up to a candidate's start the one that ends last, and of
+    # those that begin later the first, tell whether any overlaps it.
+    def so_far(order: Column):
+        return W.partitionBy(*row).orderBy(order).rangeBetween(W.unboundedPreceding, W.currentRow)
+
+    is_span = F.col("kind").isNotNull()
+    up_to = F.max(F.when(is_span, F.struct("end", "kind"))).over(so_far(F.col("start")))
+    later = F.min(F.when(is_span, F.struct("start", "kind"))).over(so_far(F.desc("start")))
+    kind = F.when(F.col("up_to.end") > F.col("start"), F.col("up_to.kind")).when(
+        F.col("later.start") < F.col("end"), F.col("later.kind")
+    )
+    return (
+        loose.unionByName(spans, allowMissingColumns=True)
+        .withColumns({"up_to": up_to, "later": later})
+        .filter("value is not null")
+        .withColumn("kind", kind)
+        .withColumn("known", F.col("kind").isNotNull())
+        .withColumn("kind", F.coalesce("kind", _looks_like(F.col("value"))))
+        .filter("kind is not null")
+        .select(*row, "kind", "value", "known", "start", (F.col("start") + F.length("value")).alias("end"), "near", "far")
+    )
+
+
 def find_personal_data(
-    docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 5
+    docs: DataFrame, confidence: float = 0.8, support: int = 5
 ) -> DataFrame:
     """Find emails, ip addresses, card and phone numbers in the whole texts of ``docs``.
 
@@ -155,26 +221,10 @@ def find_personal_data(
             "doc_id", "text_key", F.struct(*(well_formed(text, k).alias(k) for k in KINDS)).alias("base"), loose.alias("loose")
         )
     )
-    seen = F.flatten(F.array(*(F.transform(F.col(f"base.{k}"), _labelled(k)) for k in KINDS)))
-    places = (
-        found.filter(F.size("loose") > 0)
-        .select("doc_id", "text_key", seen.alias("seen"), F.explode("loose").alias("l"))
-        .withColumn("inside", F.filter("seen", lambda s: (s["start"] < F.col("l.end")) & (s["end"] > F.col("l.start"))))
-        .withColumn("known", F.size("inside") > 0)
-        .withColumn("value", F.regexp_replace("l.value", r"[.,;:!?)]+$", ""))
-        .withColumn("kind", F.coalesce(F.get("inside", F.lit(0))["kind"], _looks_like(F.col("value"))))
-        .filter(F.col("kind").isNotNull())
-        .select(
-            "doc_id", "text_key", "kind", "value", "known", "l.start",
-            (F.col("l.start") + F.length("value")).alias("end"),
-            F.filter(_sides(1, NEAR), lambda w: w != "").alias("near"),
-            F.filter(_sides(1 + NEAR, FAR), lambda w: w != "").alias("far"),
-        )
-    )
-    places = stored(places)
+    places = stored(_places(found))
     new = (
         places.filter("not known")
-        .join(_discovered(places, rounds, confidence, support), ["kind", "value"])
+        .join(_discovered(places, confidence, support), ["kind", "value"])
         .groupBy("doc_id", "text_key")
         .agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("added"))
         .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "added")

@@ -40,7 +40,8 @@ class ByteEncoder:
 
     No token reaches over a space that a visible character follows, so a text's ids are those
     of its words, each with the space before it. Words are remembered; new ones are encoded
-    many at a time. Texts with other spaces are encoded in one go.
+    many at a time. Texts with other spaces are encoded in one go. The name of a special token
+    in a text is ordinary text.
     """
 
     def __init__(self, vocabulary: str):
