@@ -124,18 +124,14 @@ def usage_late_rows(spark: SparkSession, root: str) -> DataFrame:
     return late.select("event_id", "event_time", "_source_file", replay.WATERMARK)
 
 
-def window_totals(silver: DataFrame) -> DataFrame:
-    """Closed 5-minute windows per event type over silver rows that carry their trigger."""
-    return _window_totals(silver)
-
-
-def _window_totals(silver: DataFrame) -> DataFrame:
+def window_totals(silver: DataFrame, by: str = "event_type") -> DataFrame:
+    """Closed 5-minute windows per ``by`` over silver rows that carry their trigger."""
     return replay.closed_tumbling_windows(
         silver,
         "event_time",
         s.WATERMARK_DELAY,
         s.WINDOW_DURATION,
-        ["event_type"],
+        [by],
         [
             F.count(F.lit(1)).alias("event_count"),
             *[F.sum(c).alias(c) for c in COUNTERS],
@@ -146,7 +142,7 @@ def _window_totals(silver: DataFrame) -> DataFrame:
 
 def usage_5m(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute totals per event type over file usage; closed windows only."""
-    return _window_totals(silver_usage(LandingZone(spark, root)))
+    return window_totals(silver_usage(LandingZone(spark, root)))
 
 
 # ------------------------------------------------------------------ topic path
@@ -195,7 +191,13 @@ def usage_realtime_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def usage_realtime_5m(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute totals per event type over topic usage; closed windows only."""
-    return _window_totals(silver_realtime(LandingZone(spark, root)))
+    return window_totals(silver_realtime(LandingZone(spark, root)))
+
+
+def tower_load_5m(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute totals per cell tower over topic usage, for capacity planning; closed windows
+    only. Towers missing from the reference are kept."""
+    return window_totals(silver_realtime(LandingZone(spark, root)), "tower_id")
 
 
 def ingest_usage_topic(spark: SparkSession, root: str) -> DataFrame:

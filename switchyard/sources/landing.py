@@ -16,6 +16,8 @@ lookup files under a fixed schema without rescue. Blank lines are skipped everyw
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,8 +135,8 @@ def land_semistructured(lines: DataFrame, keep_order: bool = True) -> DataFrame:
     )
 
 
-def load_reference(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def load_reference(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """A small lookup table under a fixed schema, without rescue. A line that is not a JSON
-    object gives a row with all fields NULL."""
+    object gives a row with all fields NULL. Columns of ``lines`` to ``keep`` follow the fields."""
     parsed = F.from_json(only_object(F.col("line")), schema, JSON_OPTIONS)
-    return lines.select(*[parsed.getField(f.name).alias(f.name) for f in schema.fields])
+    return lines.select(*[parsed.getField(f.name).alias(f.name) for f in schema.fields], *keep)
