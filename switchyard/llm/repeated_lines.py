@@ -8,41 +8,54 @@ from pyspark.sql import functions as F
 from switchyard.llm.state import stored
 from switchyard.llm.texts import SPACE_RUN, WORD, bound
 
-# One word in so many is a mark by its own hash and the next word's.
-MARK_EVERY = 8
+# One word in so many is smaller than all others, by its own hash and the next word's.
+MARK_EVERY = 16
 
 
 def _word_hashes(text: Column) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), SPACE_RUN), lambda word: F.xxhash64(word))
 
 
-def _marks(hashes: Column, reach: int) -> Column:
-    """Places of words such that any ``reach`` words in a row hold one, chosen by these words alone.
+def _fingerprints(hashes: Column, min_words: int, gram: int) -> Column:
+    """What stands for each ``min_words`` words in a row: the place of one of them, the smallest.
 
-    A word is a mark if its hash mixed with the next word's is a multiple of MARK_EVERY (one word
-    alone would leave long gaps where a few words are frequent). Where ``reach`` words or more
-    have none, the smallest hash of every ``reach`` words among them is one too.
+    Of the words that ``gram`` words can follow, the one with the smallest hash counts, the first
+    of equal ones. Words whose hash mixed with the next word's is a multiple of MARK_EVERY are
+    smaller than all others, so that most places are found without comparing.
+
+    Returns (first, word) for windows that have a place in common: the first of them, and the place.
     """
+    reach = min_words - gram + 1
 
-    def own_mark(h: Column, i: Column) -> Column:
+    def smallest(h: Column, i: Column) -> Column:
         return F.when(h.bitwiseXOR(F.shiftright(F.get(hashes, i + 1), 1)) % MARK_EVERY == 0, i)
 
-    own = F.filter(F.transform(hashes, own_mark), lambda i: i.isNotNull())
-    edges = F.concat(F.array(F.lit(-1)), own, F.array(F.size(hashes)))
+    end = F.size(hashes) - gram + 1
+    known = F.filter(F.transform(hashes, smallest), lambda i: i < end)
 
     def least(start: Column) -> Column:
         held = F.slice(hashes, start + 1, reach)
         return start + F.array_position(held, F.array_min(held)).cast("int") - 1
 
+    def place(first: Column, word: Column) -> Column:
+        return F.struct(first.cast("int").alias("first"), word.cast("int").alias("word"))
+
     def until_next(edges: Column) -> Column:
         def between(edge: Column, i: Column) -> Column:
-            last = F.get(edges, i + 1) - reach
-            found = F.array_distinct(F.transform(F.sequence(edge + 1, last), least))
-            return F.when(last > edge, F.concat(F.array(edge), found)).otherwise(F.array(edge))
+            after = F.get(edges, i + 1)
+            last = after - reach  # windows from edge + 1 to this one hold no known place
+            own = F.array(place(F.greatest(edge + 1, last + 1), after))
+
+            def compared(words: Column) -> Column:
+                return F.transform(F.array_distinct(words), lambda w: place(edge + F.array_position(words, w), w))
+
+            found = bound(F.transform(F.sequence(edge + 1, last), least), compared)
+            return F.when(last > edge, F.concat(found, own)).otherwise(own)
 
-        return F.flatten(F.transform(edges, between))
+        return F.flatten(F.transform(F.slice(edges, 1, F.size(edges) - 1), between))
 
-    return bound(edges, until_next)
+    places = bound(F.concat(F.array(F.lit(-1)), known, F.array(end)), until_next)
+    return F.filter(places, lambda x: x["first"] <= F.size(hashes) - min_words)
 
 
 def _without_words(text: Column, starts: Column, min_words: int) -> Column:
@@ -121,12 +134,12 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     too, by doc_id and position, are deleted; together they make up the whole repeated run. The
     first occurrence always stays, also where a run overlaps itself.
 
-    To find them, some words are marked by their hashes alone, so that equal runs have a mark at
-    the same place, with half a run of words after it. Only around marks whose following words
-    stand elsewhere too are all runs of ``min_words`` words compared. Whole copies of an earlier
-    text are told by the text's hash.
+    Windows of ``min_words`` words that share a fingerprint, the smallest word in them, go
+    together as one span. Equal fingerprints are joined. Where all spans around one are equal, the
+    later ones are repeated as a whole. Only where they differ, at the ends of repeated runs,
+    are the single windows of each different span compared, to extend the match to its last word.
 
-    ``min_words`` is 4 at least, as a mark depends on two words.
+    ``min_words`` is 4 at least, as the order of words depends on two.
 
     Returns doc_id, text (what is left), n_lines, removed (numbers of the lines that lost all
     their words and were deleted, from 0, in order), one row per input row. A line that loses
@@ -136,74 +149,98 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     if min_words < 4:
         raise ValueError("min_words must be 4 at least")
-    gram = min_words // 2
-    reach = min_words - gram + 1
+    gram = max(2, min_words // 4)
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
-    def prints(hashes: Column) -> Column:
-        fits = F.filter(_marks(hashes, reach), lambda i: (i >= 0) & (i + gram <= F.size(hashes)))
-        return bound(
-            fits,
-            lambda at: F.struct(
-                at.alias("at"), F.transform(at, lambda i: F.xxhash64(F.slice(hashes, i + 1, gram))).alias("print")
-            ),
-        )
+    def spans(hashes: Column) -> Column:
+        def described(places: Column) -> Column:
+            def windows(x: Column, i: Column) -> Column:
+                after = F.coalesce(F.get(places, i + 1)["first"], F.size(hashes) - min_words + 1)
+                return (after - x["first"]).cast("int")
+
+            def span(x: Column, i: Column) -> Column:
+                held = F.slice(hashes, x["first"] + 1, windows(x, i) + min_words - 1)
+                return F.xxhash64(held, x["word"] - x["first"])
+
+            return F.struct(
+                F.transform(places, lambda x: x["first"]).alias("at"),
+                F.transform(places, windows).alias("windows"),
+                F.transform(places, lambda x: F.xxhash64(F.slice(hashes, x["word"] + 1, gram))).alias("print"),
+                F.transform(places, span).alias("span"),
+            )
 
-    def if_enough(hashes: Column) -> Column:
-        return F.when(F.size(hashes) >= min_words, prints(hashes))
+        return F.when(F.size(hashes) >= min_words, bound(_fingerprints(hashes, min_words, gram), described))
 
-    # Filtered once stored, so that the filter doesn't compute the marks again.
+    # Filtered once stored, so that the filter doesn't compute the fingerprints again.
     marked = stored(
-        keyed.select("doc_id", "text_key", bound(_word_hashes(F.col("text")), if_enough).alias("m"))
+        keyed.select("doc_id", "text_key", bound(_word_hashes(F.col("text")), spans).alias("m"))
     ).filter("m is not null")
-    marks = marked.select("doc_id", "text_key", F.explode(F.arrays_zip("m.at", "m.print")).alias("m")).select(
-        "doc_id", "text_key", "m.*"
-    )
-    place = F.xxhash64("text_key", "at")
-    shared = marks.groupBy("print").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b").select("print")
-    near = marks.join(shared, "print", "left_semi").groupBy("text_key").agg(
-        F.min(F.struct("doc_id")).alias("first"), F.collect_set("at").alias("marks")
-    ).select(F.col("text_key").alias("key"), F.col("first.doc_id").alias("id"), "marks")
-
-    def runs(hashes: Column) -> Column:
-        def around(mark: Column) -> Column:
-            return F.sequence(F.greatest(mark - reach + 1, F.lit(0)), F.least(mark, F.size(hashes) - min_words))
-
-        return bound(
-            F.array_distinct(F.flatten(F.transform("marks", around))),
-            lambda at: F.struct(
-                at.alias("at"), F.transform(at, lambda i: F.xxhash64(F.slice(hashes, i + 1, min_words))).alias("content")
-            ),
-        )
-
-    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    compared = stored(
-        keyed.join(near, same_row).select("doc_id", "text_key", bound(_word_hashes(F.col("text")), runs).alias("r"))
+    marks = marked.select(
+        "doc_id", "text_key", F.explode(F.arrays_zip("m.at", "m.windows", "m.print", "m.span")).alias("m")
+    ).select("doc_id", "text_key", "m.*")
+    place = F.struct("doc_id", "text_key", "at")
+    prints = marks.groupBy("print").agg(
+        F.min(place).alias("origin"), (F.min("span") != F.max("span")).alias("mixed"), F.count("*").alias("n")
     )
-    windows = compared.select("doc_id", "text_key", F.explode(F.arrays_zip("r.at", "r.content")).alias("r")).select(
-        "doc_id", "text_key", "r.*"
+    shared = stored(marks.join(prints.filter("n > 1").drop("n"), "print").drop("print"))
+    same_text = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_key") == F.col("origin.text_key"))
+    apart = ~same_text | (F.col("at") - F.col("origin.at") >= min_words)
+    interval = F.struct(F.col("at").alias("a"), (F.col("at") + F.col("windows") - 1).alias("b"))
+    whole = shared.filter(~F.col("mixed") & apart).select("doc_id", "text_key", interval.alias("run"))
+
+    mixed = shared.filter("mixed").drop("origin", "mixed")
+    different = mixed.groupBy("span").agg(F.min(F.struct("doc_id", "text_key", "at", "windows")).alias("origin"))
+    asked = different.groupBy(F.col("origin.doc_id").alias("id"), F.col("origin.text_key").alias("key")).agg(
+        F.collect_list(F.struct("span", "origin.at", "origin.windows")).alias("spans")
     )
-    where = F.struct("doc_id", "text_key", "at")
-    firsts = windows.groupBy("content").agg(F.min(where).alias("origin"), F.max(where).alias("last")).filter("origin != last")
-    own = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_key") == F.col("origin.text_key"))
-    repeats = windows.join(firsts.select("content", "origin"), "content").filter(
-        ~own | (F.col("at") >= F.col("origin.at") + min_words)
+    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+
+    def contents(hashes: Column) -> Column:
+        def single(x: Column) -> Column:
+            def window(step: Column) -> Column:
+                held = F.slice(hashes, x["at"] + step + 1, min_words)
+                return F.struct(x["span"].alias("span"), (x["at"] + step).alias("at"), step.alias("step"), F.xxhash64(held).alias("content"))
+
+            return F.transform(F.sequence(F.lit(0), x["windows"] - 1), window)
+
+        return F.flatten(F.transform("spans", single))
+
+    compared = keyed.join(asked, same_row).select(
+        "doc_id", "text_key", F.explode(bound(_word_hashes(F.col("text")), contents)).alias("w")
+    ).select("doc_id", "text_key", "w.*")
+    firsts = compared.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    known = compared.select("content", "span", "step").join(firsts, "content").groupBy("span").agg(
+        F.collect_set(F.struct("step", "first")).alias("known")
     )
-    parts = repeats.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("starts"))
+
+    # Near its span's first place a window goes only if it stands somewhere else before.
+    def elsewhere(x: Column) -> Column:
+        same = F.col("doc_id").eqNullSafe(x["first"]["doc_id"]) & (F.col("text_key") == x["first"]["text_key"])
+        return ~same | (F.col("at") + x["step"] - x["first"]["at"] >= min_words)
+
+    def one(x: Column) -> Column:
+        return F.struct((F.col("at") + x["step"]).alias("a"), (F.col("at") + x["step"]).alias("b"))
+
+    runs = F.when(apart, F.array(interval)).otherwise(F.transform(F.filter("known", elsewhere), one))
+    ends = mixed.join(different.join(known, "span", "left"), "span").select("doc_id", "text_key", F.explode(runs).alias("run"))
 
     texts = marked.groupBy("text_key").agg(
         F.min(F.struct("doc_id")).alias("first"), F.max(F.struct("doc_id")).alias("last")
     ).filter("first != last")
     copies = marked.select("doc_id", "text_key").join(texts, "text_key").filter(
         ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-    ).select("doc_id", "text_key", F.lit(None).cast("array<int>").alias("starts")).distinct()
+    ).select("doc_id", "text_key", F.lit(True).alias("copy"))
 
-    gone = parts.unionByName(copies).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "starts")
+    gone = whole.unionByName(ends).unionByName(copies, allowMissingColumns=True).groupBy(
+        F.col("doc_id").alias("id"), F.col("text_key").alias("key")
+    ).agg(F.collect_set("run").alias("runs"), F.max("copy").alias("copy"))
+    # A span has fewer windows than words in one, so its first and last window cover it.
+    starts = F.array_distinct(F.flatten(F.transform("runs", lambda r: F.array(r["a"], r["b"]))))
     untouched = F.struct(F.col("text").alias("text"), F.array().cast("array<int>").alias("removed"))
     left = (
         F.when(F.col("key").isNull(), untouched)
-        .when(F.col("starts").isNull(), _without_lines(F.col("text")))
-        .otherwise(_without_words(F.col("text"), F.col("starts"), min_words))
+        .when(F.col("copy"), _without_lines(F.col("text")))
+        .otherwise(_without_words(F.col("text"), starts, min_words))
     )
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
     return keyed.join(gone, same_row, "left").select(
