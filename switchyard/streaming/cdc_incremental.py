@@ -14,14 +14,12 @@ nothing. A restart resumes after the last batch.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from switchyard.operators import cdc
 from switchyard.session import ensure_folder
@@ -77,17 +75,20 @@ class VersionedTables:
         return self.spark.read.schema(schema).parquet(self.path(table, batch))
 
 
-# Buckets of a stored current state; a batch rewrites those it has changes for.
-BUCKETS = 32
+def _first(batch: int) -> int:
+    """The first batch whose changes the folder of ``batch`` holds: the last 1, 2, 4, ... batches,
+    by the greatest power of two that divides ``batch + 1``."""
+    return batch & (batch + 1)
 
 
 class IncrementalCurrentState:
     """SCD1 current state maintained by folding batches of valid changes.
 
-    The state is stored in buckets of keys. A batch reads the buckets it has changes for, folds
-    the changes in and writes these buckets into a folder of its own,
-    ``batch=<number>/_bucket=<bucket>``; the newest folder of a bucket is its state. Choose
-    ``buckets`` so that one fits a task, and keep it.
+    The stored state is a few folders, ``batch=<number>``, each the fold of a run of batches that
+    ends with its own. A batch folds its changes with the newest of these folders: every second
+    batch with the one before, every fourth with the last three, and so on. So a change is written
+    again once for each doubling of the batches, not with every batch, and the state after ``n``
+    batches is read from ``log2(n) + 1`` folders at most. Number the batches upwards.
     """
 
     def __init__(
@@ -98,55 +99,48 @@ class IncrementalCurrentState:
         columns: Sequence[str],
         is_delete: Callable[[], Column],
         sequence: str = "sequence",
-        buckets: int = BUCKETS,
     ):
-        self.spark, self.root, self.buckets = spark, ensure_folder(root), buckets
+        self.spark, self.root = spark, ensure_folder(root)
         self.keys, self.columns, self.is_delete, self.sequence = list(keys), list(columns), is_delete, sequence
-        self._versions = self._stored_versions()
+        self._applied = self._stored_batches()
 
-    def _stored_versions(self) -> dict[int, set[int]]:
-        """Batches that wrote each bucket."""
+    def _stored_batches(self) -> set[int]:
         try:
-            files = self.spark.read.schema("_bucket int").parquet(self.root).inputFiles()
+            files = self.spark.read.schema("batch int").parquet(self.root).inputFiles()
         except AnalysisException:
-            files = []
-        versions: dict[int, set[int]] = {}
-        for batch, bucket in re.findall(r"/batch=(\d+)/_bucket=(\d+)/", "\n".join(files)):
-            versions.setdefault(int(bucket), set()).add(int(batch))
-        return versions
+            return set()
+        return {int(b) for b in re.findall(r"/batch=(\d+)/", "\n".join(files))}
 
     def last_batch(self) -> int | None:
         """The last batch applied; a restarted job goes on behind it."""
-        return max((max(batches) for batches in self._versions.values()), default=None)
+        return max(self._applied, default=None)
 
-    def _state(self, buckets: Sequence[int], schema: StructType, before: float = math.inf) -> DataFrame:
-        newest = {b: max((v for v in self._versions.get(b, ()) if v < before), default=None) for b in buckets}
-        paths = [f"{self.root}/batch={v}/_bucket={b}" for b, v in newest.items() if v is not None]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _folders(self, first: int, last: int) -> list[str]:
+        """The folders that together hold the batches from ``first`` to ``last``."""
+        found = []
+        for batch in sorted(self._applied, reverse=True):
+            if first <= batch <= last:
+                found.append(f"{self.root}/batch={batch}")
+                last = _first(batch) - 1
+        return found
+
+    def _fold(self, state: DataFrame) -> DataFrame:
+        return cdc.scd1_fold(state, self.keys, self.sequence, keep_tombstones=True)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Fold ``changes`` in as number ``batch``. Repeating a batch writes what it wrote."""
         new = changes.select(*self.columns, F.coalesce(self.is_delete(), F.lit(False)).alias(cdc.IS_DELETE))
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        touched = [row[0] for row in new.select(bucket).distinct().collect()]
-        if not touched:
-            return
-        stored = self._state(touched, new.schema, before=batch)
-        folded = cdc.scd1_fold(stored.unionByName(new), self.keys, self.sequence, keep_tombstones=True)
-        folded.select(*new.columns, bucket.alias("_bucket")).repartition("_bucket").write.mode(
-            "overwrite"
-        ).partitionBy("_bucket").parquet(f"{self.root}/batch={batch}")
-        for b in touched:
-            self._versions.setdefault(b, set()).add(batch)
+        folders = self._folders(_first(batch), batch - 1)
+        state = new.unionByName(self.spark.read.schema(new.schema).parquet(*folders)) if folders else new
+        self._fold(state).select(*new.columns).write.mode("overwrite").parquet(f"{self.root}/batch={batch}")
+        self._applied.add(batch)
 
     def current(self) -> DataFrame:
-        if not self._versions:
+        if not self._applied:
             raise RuntimeError("no batch has been applied")
-        sample = max(self._versions[min(self._versions)])
-        schema = self.spark.read.parquet(f"{self.root}/batch={sample}/_bucket={min(self._versions)}").schema
-        return self._state(list(self._versions), schema).where(~F.col(cdc.IS_DELETE)).select(*self.columns)
+        folders = self._folders(0, max(self._applied))
+        state = self.spark.read.schema(self.spark.read.parquet(folders[0]).schema).parquet(*folders)
+        return self._fold(state).where(~F.col(cdc.IS_DELETE)).select(*self.columns)
 
 
 class IncrementalHistory:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from switchyard.operators import cdc
@@ -160,6 +163,40 @@ def test_incremental_folds_equal_batch_with_replay_and_restart(spark, scratch):
     assert got_history == expect_history
 
 
+def _files(folder: str) -> dict[str, int]:
+    """Rows of each stored Parquet file below a folder."""
+    return {str(f): pq.read_metadata(f).num_rows for f in Path(folder).rglob("*.parquet")}
+
+
+BATCH_COLUMNS = ["event_id", "customer_id", "subscription_id", "sequence", "region", "segment"]
+
+
+def _new_keys(spark, batches: int):
+    """Each batch brings 20 new keys; every ninth is deleted at once."""
+    rows = [
+        (f"e{i}", f"K{i:03}", f"K{i:03}", i, "N", "A", "D" if i % 9 == 0 else "U", "f", i, i // 20)
+        for i in range(20 * batches)
+    ]
+    kinds = "event_id string, customer_id string, subscription_id string, sequence long, region string, segment string"
+    df = spark.createDataFrame(rows, f"{kinds}, op string, _source_file string, _line_number int, day int")
+    return df, {r[1] for r in rows if r[6] == "U"}
+
+
+def _stored_rows(folder: str) -> int:
+    return sum(pq.read_metadata(f).num_rows for f in Path(folder).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("key", ["customer_id"])
+def test_batches_do_not_write_the_whole_state_again(spark, scratch, key):
+    df, alive = _new_keys(spark, 16)
+    state = IncrementalCurrentState(spark, scratch, [key], [*BATCH_COLUMNS, "op"], lambda: F.col("op") == "D")
+    for day in range(16):
+        state.apply(df.where(F.col("day") == day), day)
+    assert {r[key] for r in state.current().collect()} == alive
+    # Each row once, and again at most once for each doubling of the batches.
+    assert _stored_rows(scratch) <= 320 * 5
+
+
 def test_history_does_not_depend_on_where_keys_are_cut(spark):
     rnd = random.Random(9)
     rows = []
