@@ -186,7 +186,7 @@ def _stored_rows(folder: str) -> int:
     return sum(pq.read_metadata(f).num_rows for f in Path(folder).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("key", ["customer_id"])
+@pytest.mark.parametrize("key", ["customer_id", "subscription_id"])
 def test_batches_do_not_write_the_whole_state_again(spark, scratch, key):
     df, alive = _new_keys(spark, 16)
     state = IncrementalCurrentState(spark, scratch, [key], [*BATCH_COLUMNS, "op"], lambda: F.col("op") == "D")
