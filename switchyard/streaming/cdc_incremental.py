@@ -9,31 +9,35 @@ nothing. A restart resumes after the last batch.
   cannot revive a deleted key; the published table drops them.
 * History (SCD2) cannot be folded from the collapsed history, because a late change may
   split, merge or move versions. The valid change log is retained, and only the keys
-  touched by the batch are recomputed from it; untouched keys keep their stored versions.
+  touched by the batch are recomputed from it and written; untouched keys keep the versions
+  that an earlier batch stored.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from switchyard.operators import cdc
 from switchyard.session import ensure_folder
 
 
+BATCH = "batch"
 COMMIT_SCHEMA = "batch long"
 
 
 class VersionedTables:
-    """Folders of table versions by batch number, with a commit record per batch.
+    """Tables in folders by batch number, with a commit record per batch.
 
-    Versions and commit records are written through Spark, so any storage Spark can write
-    works. A batch's version folders are written before its commit record; readers only
-    use committed versions."""
+    Folders and commit records are written through Spark, so any storage Spark can write
+    works. A batch's folders are written before its commit record; readers only
+    use committed ones."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -52,9 +56,8 @@ class VersionedTables:
                 self._committed = []
         return self._committed
 
-    def last_committed(self, before: int | None = None) -> int | None:
-        done = [b for b in self.committed() if before is None or b < before]
-        return done[-1] if done else None
+    def last_committed(self) -> int | None:
+        return max(self.committed(), default=None)
 
     def commit(self, batch: int) -> None:
         marker = self.spark.createDataFrame([(batch,)], COMMIT_SCHEMA).coalesce(1)
@@ -69,10 +72,13 @@ class VersionedTables:
     def write(self, df: DataFrame, table: str, batch: int) -> None:
         df.write.mode("overwrite").parquet(self.path(table, batch))
 
-    def read(self, table: str, batch: int | None, schema) -> DataFrame:
-        if batch is None:
+    def read(self, table: str, schema: StructType, before: float = math.inf) -> DataFrame:
+        """What the committed batches ``before`` a number wrote, with their number in ``batch``."""
+        schema = StructType([*schema.fields, StructField(BATCH, LongType())])
+        paths = [self.path(table, b) for b in self.committed() if b < before]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table, batch))
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
 
 
 def _first(batch: int) -> int:
@@ -169,23 +175,23 @@ class IncrementalHistory:
     def apply(self, changes: DataFrame, batch: int) -> None:
         """``changes`` carries the change columns, ``op`` and identity columns that tell a
         replayed line from a new one."""
-        prev = self.tables.last_committed(before=batch)
-        cols = [*self.columns, "op", *self.identity]
-        new = changes.select(*cols)
-        log_prev = self.tables.read("log", prev, new.schema)
+        new = changes.select(*self.columns, "op", *self.identity)
+        log = self.tables.read("log", new.schema, before=batch).drop(BATCH)
         # The log keeps each landed change once: a replayed line is not appended twice.
-        log = log_prev.unionByName(new.join(log_prev.select(*self.identity), self.identity, "left_anti"))
-        self.tables.write(log, "log", batch)
-        log = self.tables.spark.read.parquet(self.tables.path("log", batch))
-        touched = new.select(*self.keys).distinct()
-        recomputed = self._history(log.join(touched, self.keys, "left_semi"))
-        stored = self.tables.read("history", prev, recomputed.schema)
-        untouched = stored.join(touched, self.keys, "left_anti")
-        self.tables.write(untouched.unionByName(recomputed), "history", batch)
+        known = log.join(new.select(*self.keys).distinct(), self.keys, "left_semi").select(*self.identity)
+        self.tables.write(new.join(known, self.identity, "left_anti"), "log", batch)
+        added = self.tables.spark.read.schema(new.schema).parquet(self.tables.path("log", batch))
+        touched = added.select(*self.keys).distinct()
+        recomputed = self._history(log.join(touched, self.keys, "left_semi").unionByName(added))
+        self.tables.write(recomputed, "history", batch)
         self.tables.commit(batch)
 
     def history(self) -> DataFrame:
+        """The versions of each key as the last batch with a change of it left them."""
         last = self.tables.last_committed()
         if last is None:
             raise RuntimeError("no batch has been committed")
-        return self.tables.spark.read.parquet(self.tables.path("history", last))
+        schemas = (self.tables.spark.read.parquet(self.tables.path(t, last)).schema for t in ("log", "history"))
+        log, history = (self.tables.read(t, schema) for t, schema in zip(("log", "history"), schemas))
+        newest = log.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+        return history.join(newest, [*self.keys, BATCH], "left_semi").drop(BATCH)

@@ -197,6 +197,17 @@ def test_batches_do_not_write_the_whole_state_again(spark, scratch, key):
     assert _stored_rows(scratch) <= 320 * 5
 
 
+def test_history_batches_store_only_what_they_touch(spark, scratch):
+    df, alive = _new_keys(spark, 6)
+    history = IncrementalHistory(spark, scratch, ["customer_id"], BATCH_COLUMNS, lambda: F.col("op") == "D",
+                                 ["region", "segment"], ["_source_file", "_line_number"])
+    for day in range(6):
+        history.apply(df.where(F.col("day") == day), day)
+    assert {r.customer_id for r in history.history().collect()} == alive
+    assert _stored_rows(f"{scratch}/log") == 120
+    assert _stored_rows(f"{scratch}/history") == len(alive)
+
+
 def test_history_does_not_depend_on_where_keys_are_cut(spark):
     rnd = random.Random(9)
     rows = []
