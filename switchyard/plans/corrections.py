@@ -11,33 +11,52 @@ from pyspark.sql import functions as F
 from switchyard.functions.variant import string_at
 from switchyard.operators import cdc
 from switchyard.operators.joins import lookup_join
-from switchyard.operators.quality import REJECT_REASON
-from switchyard.plans import bronze, changes, digital, usage
+from switchyard.operators.quality import REJECT_REASON, expect_or_drop, quarantine
+from switchyard.plans import changes, digital, usage
+from switchyard.plans import schemas as s
+from switchyard.plans.landing import LandingZone
 from switchyard.session import new_workspace
 from switchyard.streaming.cdc_incremental import IncrementalCurrentState
 
 # ------------------------------------------------------------------ erasure
 
-# Tables that hold a customer's data.
-CUSTOMER_TABLES = {
-    "ingest_customer_changes": bronze.ingest_customer_changes,
-    "validate_customer_changes": changes.validate_customer_changes,
-    "quarantine_customer_changes": changes.quarantine_customer_changes,
-    "customer_history": changes.customer_history,
-    "ingest_usage_files": bronze.ingest_usage_files,
-    "usage_events_silver": usage.usage_events_silver,
-    "usage_quarantine": usage.usage_quarantine,
-    "ingest_digital_events": bronze.ingest_digital_events,
-    "digital_events_silver": digital.digital_events_silver,
-    "digital_quarantine": digital.digital_quarantine,
-}
+def store_customer_tables(landing: LandingZone, path: str) -> dict[str, str]:
+    """Store every table that holds a customer's data below ``path``; returns name to path.
+
+    Landed lines are parsed once, into the bronze tables, which keep their order of arrival; the
+    other tables are made from stored ones."""
+    tables = {}
+
+    def store(name: str, table: DataFrame) -> DataFrame:
+        tables[name] = f"{path}/{name}"
+        table.write.parquet(tables[name])
+        return landing.spark.read.parquet(tables[name])
+
+    typed = changes.typed_customers(store("ingest_customer_changes", landing.customer_changes()))
+    columns = [*changes.CUSTOMER_COLUMNS, "op", *changes.PROVENANCE]
+    valid = store("validate_customer_changes", expect_or_drop(typed, changes.customer_rule()).select(*columns))
+    rejected = quarantine(typed, changes.customer_rule(), s.CUSTOMER_REJECT)
+    store("quarantine_customer_changes", rejected.select(*columns, REJECT_REASON))
+    store("customer_history", changes.customer_history_of(valid))
+
+    typed = usage.typed_usage(store("ingest_usage_files", landing.usage()))
+    columns = [*usage.USAGE_COLUMNS, *usage.PROVENANCE]
+    store("usage_events_silver", usage.silver_usage_of(typed).select(*columns))
+    rejected = quarantine(typed, usage.usage_rule(), s.USAGE_REJECT)
+    store("usage_quarantine", rejected.select(*columns, REJECT_REASON))
+
+    typed = digital.shred(store("ingest_digital_events", landing.digital_events()))
+    store("digital_events_silver", digital.as_output(digital.silver_digital_of(typed)))
+    rejected = quarantine(typed, digital.digital_rule(), s.DIGITAL_REJECT)
+    store("digital_quarantine", digital.as_output(rejected, REJECT_REASON))
+    return tables
 
 
 def customer_of(table: DataFrame) -> Column:
     """Where a row names its customer: a column, or a key of the record kept whole."""
     if "customer_id" in table.columns:
         return F.col("customer_id")
-    return string_at(F.try_parse_json("raw_event"), "$.customer_id")
+    return string_at(F.col("raw_event"), "$.customer_id")
 
 
 def deleted_customers(valid: DataFrame) -> DataFrame:
@@ -80,9 +99,7 @@ def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
     """Erase deleted customers from every stored customer, usage and digital table, and report
     what was removed."""
     workspace = new_workspace(spark, "erasure")
-    tables = {name: f"{workspace}/tables/{name}" for name in CUSTOMER_TABLES}
-    for name, job in CUSTOMER_TABLES.items():
-        job(spark, root).write.parquet(tables[name])
+    tables = store_customer_tables(LandingZone(spark, root), f"{workspace}/tables")
     valid = spark.read.parquet(tables["validate_customer_changes"])
     deleted_customers(valid).write.parquet(f"{workspace}/tombstones")
     return rewrite_without(spark, tables, spark.read.parquet(f"{workspace}/tombstones"), f"{workspace}/erased")

@@ -51,6 +51,17 @@ def test_erasure_removes_deleted_customers_everywhere(spark, scratch):
     }
 
 
+def test_erasure_parses_landed_lines_once(spark, scratch, monkeypatch):
+    day = "2026-01-03T00:00:00"
+    write_landing(spark, scratch, "customer_change_files", [("c.json", day, [_change("GONE", 1), _change("GONE", 5, "D")])])
+    write_landing(spark, scratch, "usage_files", [("u.json", day, [_usage("1", "GONE")])])
+    write_landing(spark, scratch, "digital_event_files", [("d.json", day, [{"event_id": "1", "customer_id": "GONE"}])])
+    read, lines = [], LandingZone.lines
+    monkeypatch.setattr(LandingZone, "lines", lambda self, table: read.append(table) or lines(self, table))
+    assert sum(r["rows_removed"] for r in corrections.erase_deleted_customers(spark, scratch).collect()) == 9
+    assert sorted(read) == ["customer_change_files", "digital_event_files", "usage_files"]
+
+
 def test_a_second_erasure_removes_nothing_and_late_changes_revive_nobody(spark, scratch):
     write_landing(spark, scratch, "customer_change_files", [("c.json", "2026-01-03T00:00:00", [
         _change("GONE", 1), _change("GONE", 5, "D"), _change("STAYS", 1), _change("STAYS", 2),
