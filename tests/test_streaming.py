@@ -58,6 +58,21 @@ def test_usage_tables_do_not_depend_on_batching_or_restarts(spark, scratch):
         assert (found[0].count(), found[1].count()) == tuple(map(len, expected))
 
 
+def test_landed_lines_of_a_day_are_stored_together(spark, scratch):
+    # Five days of arrivals, each spread over eight landed files; the lines are made up for this test.
+    lines = spark.range(400).selectExpr(
+        "concat('landing/', id, '.json') AS file_path", "1 AS line_number",
+        "timestamp_seconds(1704103200 + 86400 * (id % 5)) AS landed_at",
+        """concat('{"event_id":"', id, '"}') AS line""",
+    )
+    lines.repartition(8).write.parquet(f"{scratch}/landing/usage_files")
+    refresh = Refresh(spark, f"{scratch}/landing", f"{scratch}/lake")
+    refresh.land(["ingest_usage_files"])
+    refresh.tables.finish()
+    bronze = refresh.tables.table("ingest_usage_files")
+    assert (bronze.count(), len(bronze.inputFiles())) == (400, 5)
+
+
 def test_builtin_stream_windows_with_daily_runs(spark, scratch):
     files = [
         ("landing/usage/a.json", "2024-01-01T10:30:00",
